@@ -50,4 +50,4 @@ def utc_day(instant) -> Column:
 def parse_calendar_date(text) -> Column:
     """Date of exact ``YYYY-MM-DD`` text naming a real calendar day, else null."""
     c = _col(text)
-    return F.when(c.rlike(_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_DATE), F.try_to_date(c, "yyyy-MM-dd"))
