@@ -4,20 +4,33 @@ Jobs that write layers or cut lineage use the shared folder named by the
 session's checkpoint directory (``spark.checkpoint.dir``), which on a
 cluster must be storage every executor can reach. Each run writes under a
 new sub-folder of its own, so runs never overwrite each other.
+
+Only a local-mode session (one machine, whose disk every executor shares)
+without that setting gets a fresh temporary folder; a cluster session
+without it is refused.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises when none is configured."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint directory.
+
+    In local mode an unset directory is replaced by a new temporary folder;
+    on a cluster an unset directory raises.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("configure spark.checkpoint.dir (a folder shared by all executors)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("configure spark.checkpoint.dir (a folder shared by all executors)")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidings-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
