@@ -28,12 +28,12 @@ def _nothing_after_first_value(body: Column) -> Column:
     """True when the first JSON value of an object body is also its last.
 
     The parser stops after the first complete value, so trailing text must
-    be checked separately: with strings blanked out, the text must end with
-    '}' and its brackets must first balance at their very end.
+    be checked separately: the body must end with '}', and its brackets
+    (outside strings) must first balance at their very end. One regex pass
+    drops strings and every non-bracket character at once.
     """
-    stripped = F.regexp_replace(body, _JSON_STRING, '""')
-    ends_with_brace = stripped.rlike(r"\}" + _JSON_SPACE + "$")
-    brackets = F.split(F.regexp_replace(stripped, r"[^\[\]{}]", ""), "", -1)
+    ends_with_brace = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    brackets = F.split(F.regexp_replace(body, _JSON_STRING + r"|[^\[\]{}]", ""), "", -1)
 
     def step(acc, ch):
         depth = acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)

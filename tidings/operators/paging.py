@@ -108,7 +108,11 @@ def resume_plan(requests: DataFrame, facts: DataFrame) -> DataFrame:
     stored = facts.select(*KEYS, "page", "reply_id", ok.alias("_ok"))
     keyed = stored.join(requests.select(*KEYS), KEYS, "left_semi")
     highest = keyed.groupBy(*KEYS).agg(F.max("page").alias("_m"))
-    good_pages = keyed.where("_ok").select(*KEYS, "page").distinct()
+    good_pages = (
+        keyed.groupBy(*KEYS, "page").agg(F.max(F.col("_ok").cast("int")).alias("_g"))
+        .where(F.col("_g") == 1)
+        .drop("_g")
+    )
     req = requests.join(highest, KEYS, "left").withColumn("_m", F.coalesce(F.col("_m"), F.lit(1)))
     candidates = (
         req.select(*KEYS, F.lit(1).alias("page"))

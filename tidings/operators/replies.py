@@ -93,13 +93,18 @@ def current_replies(facts: DataFrame) -> DataFrame:
 
     ``row_number() == 1`` is planned as a WindowGroupLimit that keeps one
     candidate per page before the shuffle, so a page fetched many times (or a
-    hot slice) never concentrates its rows in one task.
+    hot slice) never concentrates its rows in one task. Good replies sort
+    first and the ``good`` test is applied after the window: a filter on it
+    below the window would be pushed under the projection and re-parse the
+    body for every reference.
     """
-    w = Window.partitionBy(*PAGE_KEYS).orderBy(F.col("received_at").desc(), F.col("reply_id").desc())
+    w = Window.partitionBy(*PAGE_KEYS).orderBy(
+        F.col(GOOD).desc(), F.col("received_at").desc(), F.col("reply_id").desc()
+    )
+    keyed = facts.where(F.col("feed").isNotNull() & F.col("topic").isNotNull())
     return (
-        facts.where(F.col(GOOD))
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
+        keyed.withColumn("_rn", F.row_number().over(w))
+        .where((F.col("_rn") == 1) & F.col(GOOD))
         .drop("_rn")
     )
 
@@ -176,8 +181,12 @@ def result_completeness(facts: DataFrame) -> DataFrame:
 def late_pages(facts: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Pages whose first good reply came more than ``late_after_hours`` after
     their slice's first good reply."""
-    good = facts.where(F.col(GOOD))
-    pages = good.groupBy(*PAGE_KEYS).agg(F.min("received_at").alias("page_arrival"))
+    keyed = facts.where(F.col("feed").isNotNull() & F.col("topic").isNotNull())
+    pages = (
+        keyed.groupBy(*PAGE_KEYS)
+        .agg(F.min(F.when(F.col(GOOD), F.col("received_at"))).alias("page_arrival"))
+        .where(F.col("page_arrival").isNotNull())
+    )
     slices = pages.groupBy(*KEYS).agg(F.min("page_arrival").alias("slice_arrival"))
     delay = (F.unix_micros("page_arrival") - F.unix_micros("slice_arrival")) / F.lit(3_600_000_000.0)
     return (
