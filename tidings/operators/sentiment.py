@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tidings.functions.text import is_blank, tokens
+from tidings.session import ship_by_value
 
 # Vocabularies up to this many tokens are inlined into the plan as a map.
 MAX_INLINE_VOCABULARY = 50_000
@@ -151,6 +152,7 @@ def score_with_model(df: DataFrame, column: str, model_factory: Callable[[], Pre
     optimizer evaluates it exactly once per row.
     """
     name = prefix or column
+    ship_by_value(model_factory)
     out_type = T.StructType([T.StructField("label", T.StringType()), T.StructField("grade", T.DoubleType())])
 
     def predict_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -172,3 +174,44 @@ def score_with_model(df: DataFrame, column: str, model_factory: Callable[[], Pre
         F.col("_pred.label").alias(f"{name}_sentiment"),
         F.col("_pred.grade").alias(f"{name}_sentiment_grade"),
     )
+
+
+def flair_model(name: str = "en-sentiment") -> Callable[[], Predictor]:
+    """A model factory for a Flair text classifier, loaded once per task.
+
+    Flair is imported lazily on the executor, so it is needed only where
+    this scorer actually runs.
+    """
+
+    def make() -> Predictor:
+        from flair.data import Sentence
+        from flair.models import TextClassifier
+
+        classifier = TextClassifier.load(name)
+
+        def predict(texts: list) -> tuple:
+            sentences = [Sentence(t) for t in texts]
+            classifier.predict(sentences, mini_batch_size=64)
+            labels = [s.labels[0].value if s.labels else None for s in sentences]
+            grades = [float(s.labels[0].score) if s.labels else None for s in sentences]
+            return labels, grades
+
+        return predict
+
+    return make
+
+
+def label_agreement(df: DataFrame, first: str, second: str, by: list[str]) -> DataFrame:
+    """How often two scorers give the same label, per group.
+
+    Counts rows where both labels are present (``compared``), the rows
+    where they agree, and the share that agrees.
+    """
+    both = F.col(first).isNotNull() & F.col(second).isNotNull()
+    out = df.groupBy(*by).agg(
+        F.count(F.when(both, 1)).alias("compared"),
+        F.count(F.when(both & (F.col(first) == F.col(second)), 1)).alias("agreed"),
+    )
+    return out.withColumn(
+        "agreement", F.when(F.col("compared") > 0, F.col("agreed") / F.col("compared"))
+    )

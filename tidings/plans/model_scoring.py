@@ -1,0 +1,30 @@
+"""Headline scoring with a pretrained model, and its agreement with the linear scorer.
+
+The model runs in Python workers on Arrow batches (an iterator pandas UDF),
+loaded once per task. Any two-class classifier fits behind a factory that
+returns ``predict(texts) -> (labels, grades)``; ``flair_model`` adapts a
+Flair text classifier.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tidings.operators.sentiment import Predictor, label_agreement, score_linear, score_with_model
+from tidings.schemas import KEYS, SCORED_COLUMNS
+
+
+def score_titles_with_model(silver: DataFrame, model_factory: Callable[[], Predictor]) -> DataFrame:
+    """Silver rows with the model's title label and confidence."""
+    return score_with_model(silver, "title", model_factory).select(*SCORED_COLUMNS)
+
+
+def compare_title_scorers(
+    silver: DataFrame, weights: DataFrame, model_factory: Callable[[], Predictor], by: list[str] | None = None
+) -> DataFrame:
+    """Per feed and day: headlines labelled by both scorers, and how many agree."""
+    linear = score_linear(silver, "title", weights, key=KEYS + ["page", "pos"], prefix="linear")
+    both = score_with_model(linear, "title", model_factory, prefix="model")
+    return label_agreement(both, "linear_sentiment", "model_sentiment", by or ["feed", "date"])

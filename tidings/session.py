@@ -12,9 +12,11 @@ without it is refused.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +43,24 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def ship_by_value(*objects) -> None:
+    """Send the code behind ``objects`` (and this package) to Python workers by value.
+
+    Functions run in Python workers (transports, model factories) are then
+    serialized with their code instead of by module name, so executors do
+    not need this package or the caller's module installed.
+    """
+    names = {__name__.split(".")[0]}
+    for obj in objects:
+        module = getattr(obj, "__module__", None) or type(obj).__module__
+        if module and module not in ("__main__", "builtins"):
+            names.add(module)
+    for name in names:
+        module = sys.modules.get(name)
+        if module is not None:
+            try:
+                cloudpickle.register_pickle_by_value(module)
+            except ValueError:
+                pass
