@@ -141,13 +141,14 @@ def _requests(rows: DataFrame, endpoint: str) -> tuple[DataFrame, DataFrame]:
     return accepted, duplicates
 
 
-def build_requests(watches: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> tuple[DataFrame, DataFrame]:
-    """Requests of the active watch list, and the rejected entries.
-
-    Returns ``(requests, rejected)``: requests are ``feed, topic, date, url``,
-    one per day of each valid entry, minus keys that two valid entries
-    produce. ``rejected`` holds ``watch_id, reason`` for invalid active
-    entries.
+def build_requests(watches: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Requests of the active watch list, the rejected entries and the rejected keys.
+
+    Returns ``(requests, rejected, duplicates)``: requests are ``feed, topic,
+    date, url``, one per day of each valid entry, minus keys that two valid
+    entries produce; ``rejected`` holds ``watch_id, reason`` for invalid
+    active entries; ``duplicates`` holds the keys dropped for being produced
+    twice, with reason ``duplicate_key``.
     """
     w = with_watch_fields(watches).where(F.col("active"))
     reason = (
@@ -158,18 +159,18 @@ def build_requests(watches: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> tupl
         .when(~page_size_ok(), F.lit("bad_page_size"))
     )
     w = w.withColumn("reason", reason)
-    accepted, _ = _requests(w.where(F.col("reason").isNull()), endpoint)
+    accepted, duplicates = _requests(w.where(F.col("reason").isNull()), endpoint)
     rejected = w.where(F.col("reason").isNotNull()).select("watch_id", "reason")
-    return accepted, rejected
+    return accepted, rejected, duplicates
 
 
 def backfill_requests(
     watches: DataFrame, start: str, end: str, endpoint: str = DEFAULT_ENDPOINT
-) -> DataFrame:
-    """Requests for every usable entry over ``start``..``end``, ignoring its own dates."""
+) -> tuple[DataFrame, DataFrame]:
+    """Requests for every usable entry over ``start``..``end``, ignoring its own
+    dates, and the keys rejected for being produced twice."""
     if start > end:
         raise ValueError("backfill range ends before it starts")
     w = with_watch_fields(watches).where(F.col("active") & has_feed_and_topic() & page_size_ok())
     w = w.withColumn("start", F.lit(start).cast("date")).withColumn("end", F.lit(end).cast("date"))
-    accepted, _ = _requests(w, endpoint)
-    return accepted
+    return _requests(w, endpoint)

@@ -21,6 +21,7 @@ from tidings.sources import lake
 from tidings.sources.news_api import Transport, fetch_pages
 
 REJECTED_WATCHES = "rejected_watches"
+REJECTED_KEYS = "rejected_keys"
 
 
 def run_daily_topic_job(
@@ -33,8 +34,9 @@ def run_daily_topic_job(
     concurrency: int | None = None,
 ) -> DataFrame:
     run_id = new_run_id()
-    requests, rejected = build_requests(watches)
+    requests, rejected, duplicates = build_requests(watches)
     lake.write_run_table(rejected, root, REJECTED_WATCHES, run_id)
+    lake.write_run_table(duplicates, root, REJECTED_KEYS, run_id)
     lake.write_bronze(fetch_pages(requests, transport_factory, max_pages, concurrency), root)
     replies = lake.read_bronze(spark, root).join(requests.select(*KEYS), KEYS, "left_semi")
     return run_daily(spark, replies, weights, root, run_id)

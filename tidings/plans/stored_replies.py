@@ -13,6 +13,8 @@ from tidings.operators import replies as R
 from tidings.operators.articles import element_urls, silver_rows
 from tidings.operators.paging import walk_page_links as walk_links
 from tidings.schemas import KEYS, PAGE_KEYS, SILVER_WITH_URL_COLUMNS
+from tidings.session import new_run_folder, new_run_id
+from tidings.sources import lake
 from tidings.sources.tables import read_replies
 
 
@@ -27,8 +29,17 @@ def read_bronze_envelopes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def classify_replies(spark: SparkSession, tables: str) -> DataFrame:
-    """Every reply once, good or bad, with the first reason that applies."""
-    return R.classify_replies(_facts(spark, tables))
+    """Every reply once, good or bad, with the first reason that applies.
+
+    The classification is written once; the bad replies are also written to
+    a quarantine table, read from that classification.
+    """
+    root = new_run_folder(spark, "classify")
+    run_id = new_run_id()
+    path = lake.write_run_table(R.classify_replies(_facts(spark, tables)), root, "classified", run_id)
+    classified = spark.read.parquet(path)
+    lake.write_run_table(classified.where(F.col("verdict") == "bad"), root, lake.QUARANTINE, run_id)
+    return classified
 
 
 def current_reply_per_page(spark: SparkSession, tables: str) -> DataFrame:

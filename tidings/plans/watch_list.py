@@ -15,6 +15,8 @@ from tidings.operators import watch as W
 from tidings.operators.paging import resume_plan
 from tidings.operators.replies import reply_facts
 from tidings.operators.sentiment import score_linear
+from tidings.session import new_run_folder, new_run_id
+from tidings.sources import lake
 from tidings.sources.tables import read_replies, read_table
 
 # The largest page size the API accepts; fixed so the first page can be cut
@@ -28,8 +30,14 @@ def _watches(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_watch_topics(spark: SparkSession, tables: str) -> DataFrame:
     """Every entry with the first reason it is unusable (or ok) and whether
-    its topic can be searched locally."""
-    return W.validate_watches(_watches(spark, tables))
+    its topic can be searched locally; rejected entries are also written to
+    a side table."""
+    root = new_run_folder(spark, "watch-check")
+    run_id = new_run_id()
+    path = lake.write_run_table(W.validate_watches(_watches(spark, tables)), root, "watch_validation", run_id)
+    checked = spark.read.parquet(path)
+    lake.write_run_table(checked.where(F.col("reason") != "ok"), root, "rejected_watches", run_id)
+    return checked
 
 
 def parse_topic_terms(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,19 +46,32 @@ def parse_topic_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_fetch_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """One request per feed, topic and day of the valid active entries."""
-    requests, _ = W.build_requests(_watches(spark, tables))
-    return requests
+    """One request per feed, topic and day of the valid active entries.
+
+    Invalid entries and keys produced twice are written to side tables with
+    their reason; the requests are written and read back.
+    """
+    root = new_run_folder(spark, "requests")
+    run_id = new_run_id()
+    requests, rejected, duplicates = W.build_requests(_watches(spark, tables))
+    lake.write_run_table(rejected, root, "rejected_watches", run_id)
+    lake.write_run_table(duplicates, root, "rejected_keys", run_id)
+    return spark.read.parquet(lake.write_run_table(requests, root, "requests", run_id))
 
 
 def backfill_requests(spark: SparkSession, tables: str, start: str = "2024-01-01", end: str = "2024-01-31") -> DataFrame:
-    """Requests over a past range for every usable entry."""
-    return W.backfill_requests(_watches(spark, tables), start, end)
+    """Requests over a past range for every usable entry; keys produced twice
+    are written to a side table."""
+    root = new_run_folder(spark, "backfill")
+    run_id = new_run_id()
+    requests, duplicates = W.backfill_requests(_watches(spark, tables), start, end)
+    lake.write_run_table(duplicates, root, "rejected_keys", run_id)
+    return spark.read.parquet(lake.write_run_table(requests, root, "requests", run_id))
 
 
 def resume_fetch_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Requests that still lack a page after a stop, with the first missing page."""
-    requests, _ = W.build_requests(_watches(spark, tables))
+    requests, _, _ = W.build_requests(_watches(spark, tables))
     facts = reply_facts(read_replies(spark, tables))
     return resume_plan(requests, facts)
 
