@@ -81,6 +81,7 @@ def element_urls(current: DataFrame) -> DataFrame:
 
 __all__ = [
     "ARTICLE_FIELDS",
+    "audit_shape",
     "SILVER_TEXT",
     "conform_silver",
     "drop_null_titles",
@@ -89,3 +90,23 @@ __all__ = [
     "flatten_articles",
     "silver_rows",
 ]
+
+
+def audit_shape(before: DataFrame, after: DataFrame, by=tuple(KEYS)) -> DataFrame:
+    """Rows before and after a filter, per group, with the column count.
+
+    ``rows_in``, ``rows_out``, ``rows_dropped`` and ``n_columns`` per group
+    of ``by``; both sides are partial aggregates on the group keys only.
+    """
+    keys = list(by)
+    rows_in = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_in"))
+    rows_out = after.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_out"))
+    joined = rows_in.join(rows_out, [rows_in[k].eqNullSafe(rows_out[k]) for k in keys], "left")
+    out = F.coalesce(F.col("rows_out"), F.lit(0)).cast("long")
+    return joined.select(
+        *[rows_in[k] for k in keys],
+        F.col("rows_in").cast("long").alias("rows_in"),
+        out.alias("rows_out"),
+        (F.col("rows_in") - out).alias("rows_dropped"),
+        F.lit(len(after.columns)).alias("n_columns"),
+    )
