@@ -83,6 +83,9 @@ def test_instants_and_days(spark):
         "2024-01-01T23:30:00-07:00": dt.datetime(2024, 1, 2, 6, 30),
         "2024-01-31T23:30:00-07:00": dt.datetime(2024, 2, 1, 6, 30),
         "2024-01-01T00:00:00.1234567Z": dt.datetime(2024, 1, 1, 0, 0, 0, 123456),
+        "2024-01-01T00:00:00.5+05:30": dt.datetime(2023, 12, 31, 18, 30, 0, 500000),
+        "2024-01-01T00:00:00+18:30": None,
+        "2024-01-01T00:00:00.Z": None,
         "2024-02-30T00:00:00Z": None,
         "2024-01-01T24:00:00Z": None,
         "2024-01-01 00:00:00Z": None,

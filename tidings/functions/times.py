@@ -8,7 +8,7 @@ the job.
 
 from pyspark.sql import Column, functions as F
 
-_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})$"
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})$"
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -19,23 +19,13 @@ def _col(c) -> Column:
 def parse_instant(text) -> Column:
     """UTC instant of an exact ISO 8601 timestamp with offset, else null.
 
-    A fraction longer than six digits is cut to microseconds.
+    A fraction longer than six digits is cut to microseconds. The shape is
+    checked by one regex; the calendar, clock and offset ranges by the
+    parser, which gives null instead of failing.
     """
     c = _col(text)
-    day = F.regexp_extract(c, _INSTANT, 1)
-    clock = F.regexp_extract(c, _INSTANT, 2)
-    fraction = F.rpad(F.substring(F.regexp_extract(c, _INSTANT, 3), 1, 6), 6, "0")
-    offset = F.regexp_extract(c, _INSTANT, 4)
-    canonical = F.concat_ws(
-        "",
-        day,
-        F.lit(" "),
-        clock,
-        F.lit("."),
-        fraction,
-        F.when(offset == "Z", F.lit("+00:00")).otherwise(offset),
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    micros = F.regexp_replace(c, r"(\.\d{6})\d+", "$1")
+    parsed = F.try_to_timestamp(micros, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     return F.when(c.rlike(_INSTANT), parsed)
 
 

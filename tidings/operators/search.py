@@ -72,7 +72,6 @@ def rank_within_groups(
     df: DataFrame,
     group: list[str],
     order: list[Column],
-    order_names: list[str],
     rank_col: str = "rank",
     partitions: int | None = None,
 ) -> DataFrame:
@@ -91,7 +90,7 @@ def rank_within_groups(
     local = chunked.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(*order))
     )
-    sizes = chunked.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = local.groupBy(*group, "_chunk").agg(F.max("_local").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(

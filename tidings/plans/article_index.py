@@ -58,9 +58,7 @@ def rank_articles(spark: SparkSession, tables: str) -> DataFrame:
     of the whole index.
     """
     arts = _rankable(spark, tables).select("article_id", "language", "date", "popularity", "url")
-    ranked = Q.rank_within_groups(
-        arts, ["language", "date"], Q.order_columns("popularity"), ["popularity", "url", "article_id"]
-    )
+    ranked = Q.rank_within_groups(arts, ["language", "date"], Q.order_columns("popularity"))
     return ranked.select("article_id", "language", "date", "rank")
 
 
