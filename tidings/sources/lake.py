@@ -10,9 +10,9 @@ Layout under one root (one writer per root at a time):
 
 Slices are replaced with dynamic partition overwrite: a write replaces
 exactly the slices present in the written rows and leaves every other
-slice untouched. A slice that was rebuilt with no rows is written as one
-*marker* row (null ``page`` and ``pos``), so that its earlier rows are
-replaced too; readers drop marker rows.
+slice untouched. Every rebuilt slice also gets one *marker* row (null
+``page`` and ``pos``), so that a slice left with no articles still replaces
+its earlier rows; readers drop marker rows.
 """
 
 from __future__ import annotations
@@ -48,12 +48,16 @@ def layer_path(root: str, layer: str) -> str:
 
 
 def _with_markers(rows: DataFrame, slices: DataFrame | None, columns: list[str]) -> DataFrame:
-    """Add one marker row for every slice in ``slices`` that has no row."""
+    """Add one marker row for every slice in ``slices``.
+
+    Every rebuilt slice then has at least one row, so the overwrite replaces
+    it even when it has no articles left; the rows themselves are not read
+    twice to find the empty slices.
+    """
     if slices is None:
         return rows.select(*columns)
-    empty = slices.select(*KEYS).distinct().join(rows.select(*KEYS), KEYS, "left_anti")
     types = dict(rows.dtypes)
-    markers = empty.select(
+    markers = slices.select(*KEYS).distinct().select(
         *KEYS, *[F.lit(None).cast(types[c]).alias(c) for c in columns if c not in KEYS]
     )
     return rows.select(*columns).unionByName(markers.select(*columns))
