@@ -138,3 +138,18 @@ def test_day_and_publisher_tone(spark, case):
                 pubs[(a["sourceName"], a["_d"])][1] += lab == "POSITIVE"
     expected = {(*k, n, p, p / n) for k, (n, p) in pubs.items()}
     assert {tuple(r) for r in A.publisher_day_sentiment(spark, folder).collect()} == expected
+
+
+def test_repeated_urls(spark, case):
+    folder, arts, _ = case
+    groups = defaultdict(list)
+    for a in arts:
+        groups[a["url"]].append(a)
+    expected = set()
+    for url, xs in groups.items():
+        if len(xs) > 1:
+            pops = [x["popularity"] for x in xs if x["popularity"] is not None]
+            times = [naive(x["crawled_at"]) for x in xs]
+            expected.add((url, len(xs), min(times), max(times), min(pops, default=None), max(pops, default=None)))
+    got = {(r[0], r[1], naive(r[2]), naive(r[3]), r[4], r[5]) for r in A.repeated_urls(spark, folder).collect()}
+    assert got == expected

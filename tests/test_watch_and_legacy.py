@@ -239,3 +239,25 @@ def test_legacy_scored(spark, legacy):
             rescored.add((r["csv_path"], r["line_no"], nl, ng, "linear" if nl else None))
     assert {tuple(r) for r in G.migrate_legacy_scored(spark, legacy).collect()} == migrated
     assert {tuple(r) for r in G.rescore_legacy_gaps(spark, legacy).collect()} == rescored
+
+
+def test_topic_sentiment_trend(spark, case):
+    folder, watches = case
+    arts = {a["article_id"]: a for a in B.rows(folder, "news_articles")}
+    weights = {r["token"]: r["weight"] for r in B.rows(folder, "sentiment_weights")}
+    weekly = defaultdict(lambda: [0, 0, 0])
+    for watch_id, article_id, day in (tuple(r) for r in W.match_watch_topics(spark, folder).collect()):
+        week = day - dt.timedelta(days=day.weekday())
+        _, label, _ = B.linear(arts[article_id]["title"], weights)
+        w = weekly[(watch_id, week)]
+        w[0] += 1
+        w[1] += label is not None
+        w[2] += label == "POSITIVE"
+    expected = set()
+    for (watch_id, week), (n, lab, pos) in weekly.items():
+        back = [weekly.get((watch_id, week - dt.timedelta(weeks=k))) for k in range(4)]
+        lab4 = sum(b[1] for b in back if b)
+        pos4 = sum(b[2] for b in back if b)
+        expected.add((watch_id, week, n, lab, pos, pos / lab if lab else None, pos4 / lab4 if lab4 else None))
+    got = {tuple(r) for r in W.topic_sentiment_trend(spark, folder).collect()}
+    assert got == expected

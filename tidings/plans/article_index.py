@@ -151,3 +151,24 @@ def publisher_day_sentiment(spark: SparkSession, tables: str, language: str = HE
     return out.where(F.col("labelled") > 0).withColumn(
         "share_positive", F.col("positive") / F.col("labelled")
     )
+
+
+def repeated_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Urls indexed under more than one article id, with how the copies differ.
+
+    The index re-crawls pages and may store them again under a new id with a
+    changed popularity; every such url gets one row with its number of
+    copies, the first and last crawl, and the lowest and highest popularity.
+    """
+    arts = _articles(spark, tables).select("article_id", "url", "popularity", "crawled_at")
+    return (
+        arts.groupBy("url")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("crawled_at").alias("first_crawled"),
+            F.max("crawled_at").alias("last_crawled"),
+            F.min("popularity").alias("popularity_min"),
+            F.max("popularity").alias("popularity_max"),
+        )
+        .where(F.col("copies") > 1)
+    )

@@ -8,7 +8,7 @@ usable entry at once from the article index instead of the remote API.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidings.operators import search as Q
 from tidings.operators import watch as W
@@ -121,3 +121,41 @@ def multi_topic_headline_sentiment(spark: SparkSession, tables: str) -> DataFram
     return scored.select(
         "watch_id", "date", F.col("rank").cast("int"), "article_id", "title_sentiment", "title_sentiment_grade"
     )
+
+
+def topic_sentiment_trend(spark: SparkSession, tables: str, weeks: int = 4) -> DataFrame:
+    """Weekly tone of every usable watch entry, with a rolling share.
+
+    For each entry and ISO week (from Monday, UTC) of its matched articles:
+    ``articles``, ``labelled`` headlines, ``positive`` ones, their share, and
+    ``rolling_share``: positive over labelled across the last ``weeks``
+    calendar weeks (weeks with no article count as empty).
+    """
+    pairs = _candidates(spark, tables).select("watch_id", "article_id", "date")
+    titles = read_table(spark, tables, "news_articles").select("article_id", "title")
+    scored = score_linear(
+        pairs.join(titles, "article_id", "inner"),
+        "title",
+        read_table(spark, tables, "sentiment_weights"),
+        key=["watch_id", "article_id"],
+    )
+    weekly = scored.groupBy("watch_id", F.date_trunc("week", "date").cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count("title_sentiment").alias("labelled"),
+        F.count(F.when(F.col("title_sentiment") == "POSITIVE", 1)).alias("positive"),
+    )
+    week_no = (F.unix_date("week") / 7).cast("long")
+    window = (
+        Window.partitionBy("watch_id")
+        .orderBy(week_no)
+        .rangeBetween(-(weeks - 1), 0)
+    )
+    return weekly.select(
+        "watch_id",
+        "week",
+        "articles",
+        "labelled",
+        "positive",
+        F.when(F.col("labelled") > 0, F.col("positive") / F.col("labelled")).alias("share_positive"),
+        (F.sum("positive").over(window) / F.sum("labelled").over(window)).alias("rolling_share"),
+    )
