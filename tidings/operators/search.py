@@ -106,13 +106,16 @@ def rank_within_groups(
     )
 
 
-def watch_day_candidates(watches: DataFrame, articles: DataFrame) -> DataFrame:
+def watch_day_candidates(watches: DataFrame, articles: DataFrame, carry: tuple = ()) -> DataFrame:
     """Every (watch entry, article) where the article is in the watch's
     language, on a day of its range, and its title has one of its terms.
 
-    ``watches`` has ``watch_id, language, terms, start, end`` (dates); extra
-    columns are carried. The join key is (language, day, term), so a hot
-    term is spread across days; AQE splits any remaining skewed partition.
+    ``watches`` has ``watch_id, language, terms, start, end`` (dates); its
+    other columns, and the article columns named in ``carry``, are kept, so
+    callers never join the article table back. The join key is (language,
+    day, term), so a hot term is spread across days; a small watch side is
+    broadcast at run time and the article side streams through unshuffled,
+    and AQE splits any remaining skewed partition of a shuffled join.
     """
     per_day = watches.select(
         "*",
@@ -121,6 +124,7 @@ def watch_day_candidates(watches: DataFrame, articles: DataFrame) -> DataFrame:
     per_term = per_day.select("*", F.explode("terms").alias("_term"))
     arts = articles.select(
         "article_id",
+        *carry,
         F.col("language").alias("_lang"),
         F.col("date").alias("_day"),
         F.explode(F.array_distinct(tokens("title"))).alias("_term"),
@@ -131,5 +135,10 @@ def watch_day_candidates(watches: DataFrame, articles: DataFrame) -> DataFrame:
         & (per_term["_term"] == arts["_term"])
         & (per_term["language"] == arts["_lang"]),
         "inner",
-    ).select(*[per_term[c] for c in watches.columns], arts["article_id"], per_term["_day"].alias("date"))
+    ).select(
+        *[per_term[c] for c in watches.columns],
+        arts["article_id"],
+        *[arts[c] for c in carry],
+        per_term["_day"].alias("date"),
+    )
     return pairs.dropDuplicates(["watch_id", "article_id"])

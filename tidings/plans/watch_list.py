@@ -76,7 +76,7 @@ def resume_fetch_plan(spark: SparkSession, tables: str) -> DataFrame:
     return resume_plan(requests, facts)
 
 
-def _candidates(spark: SparkSession, tables: str) -> DataFrame:
+def _candidates(spark: SparkSession, tables: str, carry: tuple = ()) -> DataFrame:
     usable = W.usable_for_search(_watches(spark, tables)).select(
         "watch_id",
         F.col("req_language").alias("language"),
@@ -87,7 +87,7 @@ def _candidates(spark: SparkSession, tables: str) -> DataFrame:
         F.col("req_page_size").alias("page_size"),
     )
     arts = Q.with_publication_time(read_table(spark, tables, "news_articles"))
-    return Q.watch_day_candidates(usable, arts)
+    return Q.watch_day_candidates(usable, arts, carry)
 
 
 def match_watch_topics(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,11 +96,7 @@ def match_watch_topics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _first_pages(spark: SparkSession, tables: str) -> DataFrame:
-    pairs = _candidates(spark, tables)
-    arts = Q.with_publication_time(read_table(spark, tables, "news_articles")).select(
-        "article_id", "popularity", "published_utc", "url", "title"
-    )
-    rows = pairs.join(arts, "article_id", "inner")
+    rows = _candidates(spark, tables, carry=("popularity", "published_utc", "url", "title"))
     sort_value = F.when(F.col("sort_by") == "publishedAt", F.unix_micros("published_utc")).otherwise(
         F.col("popularity")
     )
@@ -131,10 +127,9 @@ def topic_sentiment_trend(spark: SparkSession, tables: str, weeks: int = 4) -> D
     ``rolling_share``: positive over labelled across the last ``weeks``
     calendar weeks (weeks with no article count as empty).
     """
-    pairs = _candidates(spark, tables).select("watch_id", "article_id", "date")
-    titles = read_table(spark, tables, "news_articles").select("article_id", "title")
+    pairs = _candidates(spark, tables, carry=("title",)).select("watch_id", "article_id", "date", "title")
     scored = score_linear(
-        pairs.join(titles, "article_id", "inner"),
+        pairs,
         "title",
         read_table(spark, tables, "sentiment_weights"),
         key=["watch_id", "article_id"],
