@@ -95,14 +95,18 @@ def score_linear(
     key: list[str] | None = None,
     keep_margin: bool = False,
     prefix: str | None = None,
+    vocabulary: Column | None = None,
+    max_inline: int = MAX_INLINE_VOCABULARY,
 ) -> DataFrame:
     """Add ``{column}_sentiment`` and ``{column}_sentiment_grade`` (and ``z``).
 
     ``key`` names columns that identify a row; it is needed only when the
-    vocabulary is too large to inline.
+    vocabulary is too large to inline. ``vocabulary`` is an already inlined
+    vocabulary (from ``inline_vocabulary``), for callers that score many
+    batches with the same weights.
     """
     name = prefix or column
-    vocab = inline_vocabulary(weights)
+    vocab = vocabulary if vocabulary is not None else inline_vocabulary(weights, max_inline)
     if vocab is not None:
         out = df.withColumn("_z", margin_with_map(column, vocab))
     else:

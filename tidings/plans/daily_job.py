@@ -37,6 +37,6 @@ def run_daily_topic_job(
     requests, rejected, duplicates = build_requests(watches)
     lake.write_run_table(rejected, root, REJECTED_WATCHES, run_id)
     lake.write_run_table(duplicates, root, REJECTED_KEYS, run_id)
-    lake.write_bronze(fetch_pages(requests, transport_factory, max_pages, concurrency), root)
+    lake.write_bronze(fetch_pages(requests, transport_factory, max_pages, concurrency), root, dedupe=False)
     replies = lake.read_bronze(spark, root).join(requests.select(*KEYS), KEYS, "left_semi")
     return run_daily(spark, replies, weights, root, run_id)

@@ -76,15 +76,19 @@ def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None) ->
     writer.format(fmt).save(path)
 
 
-def write_bronze(replies: DataFrame, root: str) -> None:
+def write_bronze(replies: DataFrame, root: str, dedupe: bool = True) -> None:
     """Store replies as bronze, one directory per slice, bodies verbatim.
 
-    A reply stored twice (same ``reply_id``) is written once. Slices in the
-    input replace their earlier bronze directories.
+    A reply stored twice (same ``reply_id``) is written once; replies that
+    cannot hold copies (fresh from the fetcher) skip that shuffle with
+    ``dedupe=False``. Slices in the input replace their earlier bronze
+    directories.
     """
     cols = KEYS + [c for c in BRONZE_COLUMNS if c in replies.columns]
-    unique = replies.select(*cols).dropDuplicates(["reply_id"])
-    _replace(unique, layer_path(root, BRONZE), "parquet")
+    rows = replies.select(*cols)
+    if dedupe:
+        rows = rows.dropDuplicates(["reply_id"])
+    _replace(rows, layer_path(root, BRONZE), "parquet")
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
