@@ -103,7 +103,7 @@ def resume_plan(requests: DataFrame, facts: DataFrame) -> DataFrame:
         (F.col("http_status") == 200)
         & F.col("parsed")
         & F.coalesce(F.col("status") == "ok", F.lit(False))
-        & F.col("articles").isNotNull()
+        & F.col("n_articles").isNotNull()
     )
     stored = facts.select(*KEYS, "page", "reply_id", ok.alias("_ok"))
     keyed = stored.join(requests.select(*KEYS), KEYS, "left_semi")

@@ -13,7 +13,7 @@ from tidings.operators import replies as R
 from tidings.operators.articles import element_urls, silver_rows
 from tidings.operators.paging import walk_page_links as walk_links
 from tidings.schemas import KEYS, PAGE_KEYS, SILVER_WITH_URL_COLUMNS
-from tidings.session import new_run_folder, new_run_id
+from tidings.session import new_run_folder, new_run_id, shared_folder
 from tidings.sources import lake
 from tidings.sources.tables import read_replies
 
@@ -22,6 +22,21 @@ def _facts(spark: SparkSession, tables: str) -> DataFrame:
     return R.reply_facts(read_replies(spark, tables))
 
 
+def _shared_facts(spark: SparkSession, tables: str, keep_articles: bool = False) -> DataFrame:
+    """Reply facts materialized once for a report that reads them several times.
+
+    Bodies are parsed once and the result is checkpointed to the shared
+    folder; without ``keep_articles`` only light columns are kept (about a
+    hundred bytes per reply), so every branch of the report reads that
+    instead of parsing bodies again.
+    """
+    shared_folder(spark)
+    facts = _facts(spark, tables)
+    if not keep_articles:
+        facts = facts.drop("articles")
+    return facts.checkpoint()
+
+
 def read_bronze_envelopes(spark: SparkSession, tables: str) -> DataFrame:
     """Every reply once: whether its body is one JSON object, and its typed
     ``status``, ``total_results`` and article count."""
@@ -44,7 +59,7 @@ def classify_replies(spark: SparkSession, tables: str) -> DataFrame:
 
 def current_reply_per_page(spark: SparkSession, tables: str) -> DataFrame:
     """The reply that counts for each page, with its good and bad reply counts."""
-    return R.current_reply_per_page(_facts(spark, tables))
+    return R.current_reply_per_page(_shared_facts(spark, tables))
 
 
 def failed_slices(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +69,7 @@ def failed_slices(spark: SparkSession, tables: str) -> DataFrame:
 
 def empty_slices(spark: SparkSession, tables: str) -> DataFrame:
     """Slices whose current replies hold no articles."""
-    return R.empty_slices(_facts(spark, tables))
+    return R.empty_slices(_shared_facts(spark, tables))
 
 
 def result_completeness(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,7 +89,7 @@ def fetch_error_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def walk_page_links(spark: SparkSession, tables: str) -> DataFrame:
     """Each slice's chain of next-page links, followed from page 1."""
-    return walk_links(_facts(spark, tables))
+    return walk_links(_shared_facts(spark, tables))
 
 
 def explode_articles(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +100,7 @@ def explode_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 def flatten_articles_with_url(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows of slices that did not fail, keeping each article's url."""
-    current = R.writable_current_replies(_facts(spark, tables))
+    current = R.writable_current_replies(_shared_facts(spark, tables, keep_articles=True))
     return silver_rows(current, keep_url=True).select(*SILVER_WITH_URL_COLUMNS)
 
 

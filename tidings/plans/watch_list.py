@@ -15,7 +15,7 @@ from tidings.operators import watch as W
 from tidings.operators.paging import resume_plan
 from tidings.operators.replies import reply_facts
 from tidings.operators.sentiment import score_linear
-from tidings.session import new_run_folder, new_run_id
+from tidings.session import new_run_folder, new_run_id, shared_folder
 from tidings.sources import lake
 from tidings.sources.tables import read_replies, read_table
 
@@ -72,8 +72,9 @@ def backfill_requests(spark: SparkSession, tables: str, start: str = "2024-01-01
 def resume_fetch_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Requests that still lack a page after a stop, with the first missing page."""
     requests, _, _ = W.build_requests(_watches(spark, tables))
-    facts = reply_facts(read_replies(spark, tables))
-    return resume_plan(requests, facts)
+    shared_folder(spark)
+    facts = reply_facts(read_replies(spark, tables)).drop("articles").checkpoint()
+    return resume_plan(requests.checkpoint(), facts)
 
 
 def _candidates(spark: SparkSession, tables: str, carry: tuple = ()) -> DataFrame:
