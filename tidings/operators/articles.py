@@ -79,17 +79,6 @@ def element_urls(current: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "ARTICLE_FIELDS",
-    "audit_shape",
-    "SILVER_TEXT",
-    "conform_silver",
-    "drop_null_titles",
-    "element_urls",
-    "explode_articles",
-    "flatten_articles",
-    "silver_rows",
-]
 
 
 def audit_shape(before: DataFrame, after: DataFrame, by=tuple(KEYS)) -> DataFrame:
@@ -110,3 +99,16 @@ def audit_shape(before: DataFrame, after: DataFrame, by=tuple(KEYS)) -> DataFram
         (F.col("rows_in") - out).alias("rows_dropped"),
         F.lit(len(after.columns)).alias("n_columns"),
     )
+
+
+__all__ = [
+    "ARTICLE_FIELDS",
+    "SILVER_TEXT",
+    "audit_shape",
+    "conform_silver",
+    "drop_null_titles",
+    "element_urls",
+    "explode_articles",
+    "flatten_articles",
+    "silver_rows",
+]

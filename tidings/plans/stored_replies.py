@@ -12,7 +12,7 @@ from tidings.functions.paths import slice_path
 from tidings.operators import replies as R
 from tidings.operators.articles import element_urls, silver_rows
 from tidings.operators.paging import walk_page_links as walk_links
-from tidings.schemas import KEYS, PAGE_KEYS, SILVER_WITH_URL_COLUMNS
+from tidings.schemas import KEYS, SILVER_WITH_URL_COLUMNS
 from tidings.session import new_run_folder, new_run_id, shared_folder
 from tidings.sources import lake
 from tidings.sources.tables import read_replies
@@ -121,7 +121,6 @@ def build_slice_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 
 __all__ = [
-    "PAGE_KEYS",
     "build_slice_paths",
     "classify_replies",
     "current_reply_per_page",
