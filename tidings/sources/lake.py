@@ -63,10 +63,16 @@ def _with_markers(rows: DataFrame, slices: DataFrame | None, columns: list[str])
     return rows.select(*columns).unionByName(markers.select(*columns))
 
 
-def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
-    """Replace the slices present in ``df`` under ``path``, leave all others."""
+def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None, rebalance: bool = True) -> None:
+    """Replace the slices present in ``df`` under ``path``, leave all others.
+
+    With ``rebalance`` the rows are first rebalanced on the slice keys (AQE
+    sizes the files and splits skewed slices); without it every task writes
+    the slices it holds.
+    """
+    rows = df.hint("rebalance", *KEYS) if rebalance else df
     writer = (
-        df.hint("rebalance", *KEYS)
+        rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*KEYS)
@@ -79,16 +85,20 @@ def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None) ->
 def write_bronze(replies: DataFrame, root: str, dedupe: bool = True) -> None:
     """Store replies as bronze, one directory per slice, bodies verbatim.
 
-    A reply stored twice (same ``reply_id``) is written once; replies that
-    cannot hold copies (fresh from the fetcher) skip that shuffle with
-    ``dedupe=False``. Slices in the input replace their earlier bronze
+    A reply stored twice (same ``reply_id``) is written once. Replies fresh
+    from the fetcher (``dedupe=False``) cannot hold copies and are written by
+    the task that fetched them, with no shuffle in between: a fetch is not
+    repeatable, and a shuffle after it could mix the rows of two attempts if
+    an executor were lost, while a task that writes its own rows commits
+    all of them or none. Slices in the input replace their earlier bronze
     directories.
     """
     cols = KEYS + [c for c in BRONZE_COLUMNS if c in replies.columns]
     rows = replies.select(*cols)
     if dedupe:
-        rows = rows.dropDuplicates(["reply_id"])
-    _replace(rows, layer_path(root, BRONZE), "parquet")
+        _replace(rows.dropDuplicates(["reply_id"]), layer_path(root, BRONZE), "parquet")
+    else:
+        _replace(rows, layer_path(root, BRONZE), "parquet", rebalance=False)
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
