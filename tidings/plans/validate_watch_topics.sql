@@ -17,10 +17,13 @@ WITH w AS (
                  WHEN d_from IS NULL OR d_to IS NULL THEN 'bad_dates' WHEN d_from > d_to THEN 'reversed_dates'
                  WHEN NOT size_ok THEN 'bad_page_size' END AS reason
   FROM w
+), days AS (
+  SELECT watch_id, feed, topic, CAST(unnest(generate_series(d_from, d_to, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM early WHERE reason IS NULL
+), crowded AS (
+  SELECT feed, topic, day FROM days GROUP BY feed, topic, day HAVING count(*) > 1
 ), dup AS (
-  SELECT DISTINCT a.watch_id FROM early a JOIN early b
-    ON a.feed = b.feed AND a.topic = b.topic AND a.watch_id <> b.watch_id AND a.d_from <= b.d_to AND b.d_from <= a.d_to
-  WHERE a.reason IS NULL AND b.reason IS NULL
+  SELECT DISTINCT watch_id FROM days JOIN crowded USING (feed, topic, day)
 )
 SELECT e.watch_id, coalesce(e.reason, CASE WHEN d.watch_id IS NOT NULL THEN 'duplicate_key' END, 'ok') AS reason, e.searchable
 FROM early e LEFT JOIN dup d USING (watch_id)
