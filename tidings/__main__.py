@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tidings-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tidings-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = available[args.job](spark, args.tables)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
