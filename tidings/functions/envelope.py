@@ -79,8 +79,12 @@ def array_field(parsed, path: str) -> Column:
 
 
 def is_object(value) -> Column:
-    """True when a VARIANT value is a JSON object."""
-    return F.coalesce(F.schema_of_variant(_col(value)).startswith("OBJECT"), F.lit(False))
+    """True when a VARIANT value is a JSON object.
+
+    Any object casts to an empty struct and nothing else does; unlike
+    rendering the value's schema, the cast does not walk the object.
+    """
+    return F.try_variant_get(_col(value), "$", "struct<>").isNotNull()
 
 
 def json_text(value, path: str) -> Column:
