@@ -22,6 +22,7 @@ the older ``"POSITIVE (0.9987)"`` display text into the same pair.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -62,9 +63,9 @@ def inline_vocabulary(weights: DataFrame, limit: int = MAX_INLINE_VOCABULARY) ->
     merged: dict[str, int] = {}
     for r in rows:
         merged[r["token"]] = merged.get(r["token"], 0) + int(r["weight"] or 0)
-    keys = F.array(*[F.lit(k) for k in merged]) if merged else F.array().cast("array<string>")
-    vals = F.array(*[F.lit(v).cast("bigint") for v in merged.values()]) if merged else F.array().cast("array<bigint>")
-    return F.map_from_arrays(keys, vals)
+    # One JSON text literal, parsed once by constant folding: building the map
+    # from one literal per entry would cost two driver calls per token.
+    return F.from_json(F.lit(json.dumps(merged)), "map<string,bigint>")
 
 
 def margin_with_map(text, vocabulary: Column) -> Column:
