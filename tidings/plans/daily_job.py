@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators.watch import build_requests
 from tidings.plans.layers import run_daily
@@ -44,7 +44,9 @@ def run_daily_topic_job(
     lake.write_run_table(duplicates, root, REJECTED_KEYS, run_id)
     lake.write_bronze(fetch_pages(requests, transport_factory, max_pages, concurrency), root, dedupe=False)
     wanted = requests.select(*KEYS).checkpoint()
-    days = [r["date"] for r in wanted.select("date").distinct().collect()]
-    bronze = lake.read_bronze(spark, root).where(F.col("date").isin(days))
+    bronze = lake.read_bronze(spark, root)
+    days = lake.days_filter(wanted)
+    if days is not None:
+        bronze = bronze.where(days)
     replies = bronze.join(wanted, KEYS, "left_semi")
     return run_daily(spark, replies, weights, root, run_id)

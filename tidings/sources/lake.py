@@ -151,6 +151,22 @@ def select_slices(silver: DataFrame, topics: list[str] | None = None, start: str
     return out
 
 
+# Day lists turned into partition filters are capped at this length.
+MAX_PRUNE_DAYS = 10_000
+
+
+def days_filter(keys: DataFrame, column: str = "date"):
+    """A partition filter on the distinct days of ``keys``, or None when there
+    are more than ``MAX_PRUNE_DAYS`` (the caller's join then does the work).
+
+    At most ``MAX_PRUNE_DAYS + 1`` dates reach the driver.
+    """
+    days = [r[0] for r in keys.select(column).distinct().limit(MAX_PRUNE_DAYS + 1).collect()]
+    if len(days) > MAX_PRUNE_DAYS:
+        return None
+    return F.col(column).isin(days)
+
+
 def write_run_table(df: DataFrame, root: str, layer: str, run_id: str) -> str:
     """Write a per-run side table (quarantine, audit) and return its path."""
     path = f"{layer_path(root, layer)}/run_id={run_id}"
