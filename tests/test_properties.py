@@ -13,7 +13,7 @@ from tidings.operators.articles import explode_articles
 from tidings.operators.replies import reply_facts
 from tidings.operators.sentiment import score_linear
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 scalars = st.one_of(
     st.none(), st.booleans(), st.integers(-10**12, 10**12),
