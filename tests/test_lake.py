@@ -53,3 +53,27 @@ def test_selection_prunes_directories(spark, scratch_dir):
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(topic" in plan and "C++ OR x" in plan
     assert {r.feed for r in chosen.collect()} == {"Desk+1"}
+
+
+def _files(folder):
+    import os
+
+    out = {}
+    for base, _, files in os.walk(folder):
+        for f in files:
+            path = os.path.join(base, f)
+            out[os.path.relpath(path, folder)] = os.stat(path).st_mtime_ns
+    return out
+
+
+def test_rerun_leaves_other_slice_files_untouched(spark, scratch_dir):
+    import os
+
+    df = silver_rows(spark)
+    lake.replace_silver(df.unionByName(df.withColumn("date", F.lit(D2))), scratch_dir)
+    silver = os.path.join(scratch_dir, "silver")
+    before = {k: v for k, v in _files(silver).items() if "date=2024-01-03" in k}
+    chosen = spark.createDataFrame([("My Feed", 'a OR "b/c"', D1)], "feed string, topic string, date date")
+    lake.replace_silver(df.where(F.col("feed") == "My Feed").limit(2), scratch_dir, rebuilt=chosen)
+    after = {k: v for k, v in _files(silver).items() if "date=2024-01-03" in k}
+    assert before and before == after
