@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidings.functions.text import form_encode, is_blank, is_searchable_topic, topic_terms
 from tidings.functions.times import parse_calendar_date
 
+# The search endpoint, and the request defaults used when a watch entry
+# leaves a setting empty: language, sort order, page size (the API accepts
+# 1 to 100 results per page).
 DEFAULT_ENDPOINT = "https://api.newsdesk.example/v2/everything"
 DEFAULT_LANGUAGE = "en"
 DEFAULT_SORT = "popularity"
