@@ -40,6 +40,9 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": "", "multiLine": "true"}
 
+# Bronze is written once and read rarely, and is mostly long JSON text.
+BRONZE_OPTIONS = {"compression": "zstd"}
+
 BRONZE_COLUMNS = ["reply_id", "page", "request_url", "http_status", "link_next", "received_at", "body"]
 
 
@@ -96,9 +99,9 @@ def write_bronze(replies: DataFrame, root: str, dedupe: bool = True) -> None:
     cols = KEYS + [c for c in BRONZE_COLUMNS if c in replies.columns]
     rows = replies.select(*cols)
     if dedupe:
-        _replace(rows.dropDuplicates(["reply_id"]), layer_path(root, BRONZE), "parquet")
+        _replace(rows.dropDuplicates(["reply_id"]), layer_path(root, BRONZE), "parquet", BRONZE_OPTIONS)
     else:
-        _replace(rows, layer_path(root, BRONZE), "parquet", rebalance=False)
+        _replace(rows, layer_path(root, BRONZE), "parquet", BRONZE_OPTIONS, rebalance=False)
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
