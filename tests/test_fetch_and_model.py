@@ -108,3 +108,28 @@ def test_model_scorer_scores_every_row(spark):
         for i in range(n):
             assert out[i] == ("POSITIVE" if len(titles[i]) % 2 else "NEGATIVE", 0.75)
         assert out[n] == out[n + 1] == out[n + 2] == (None, None)
+
+
+def test_retrying_transport_backs_off_on_rate_limits_and_server_errors():
+    from tidings.sources.news_api import RetryingTransport
+
+    class Flaky:
+        """Made-up server: two failures, then success."""
+
+        def __init__(self, codes):
+            self.codes, self.calls = list(codes), 0
+
+        def get(self, url, timeout):
+            self.calls += 1
+            code = self.codes.pop(0)
+            return code, {}, '{"status":"ok","articles":[]}' if code == 200 else '{"status":"error"}'
+
+    flaky = Flaky([429, 503, 200])
+    status, _, _ = RetryingTransport(flaky, attempts=3, backoff=0).get("https://a.test/", 1.0)
+    assert status == 200 and flaky.calls == 3
+    gives_up = Flaky([500, 500, 500, 200])
+    assert RetryingTransport(gives_up, attempts=3, backoff=0).get("https://a.test/", 1.0)[0] == 500
+    assert gives_up.calls == 3
+    not_retried = Flaky([401, 200])
+    assert RetryingTransport(not_retried, attempts=3, backoff=0).get("https://a.test/", 1.0)[0] == 401
+    assert not_retried.calls == 1
