@@ -7,7 +7,7 @@ import pandas as pd
 
 from tidings.plans.daily_job import run_daily_topic_job
 from tidings.sources import lake
-from tidings.sources.news_api import fetch_pages, next_link
+from tidings.sources.news_api import RetryingTransport, fetch_pages, next_link
 from tidings.operators.sentiment import score_with_model
 
 BASE = "https://api.example.test/v2/everything?q=x"
@@ -111,10 +111,8 @@ def test_model_scorer_scores_every_row(spark):
 
 
 def test_retrying_transport_backs_off_on_rate_limits_and_server_errors():
-    from tidings.sources.news_api import RetryingTransport
-
     class Flaky:
-        """Made-up server: two failures, then success."""
+        """Made-up server that answers with the given status codes in turn."""
 
         def __init__(self, codes):
             self.codes, self.calls = list(codes), 0
