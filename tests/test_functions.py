@@ -33,7 +33,7 @@ def test_single_object(spark):
         "": False,
         None: False,
     }
-    df = one_col(spark, list(cases)).select("x", E.is_single_object("x", E.parse_body("x")).alias("ok"))
+    df = one_col(spark, list(cases)).select("x", E.is_single_object("x").alias("ok"))
     assert {r.x: r.ok for r in df.collect()} == cases
 
 

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 import brute_force as B
-from tidings.functions.envelope import is_single_object, parse_body
+from tidings.functions.envelope import is_single_object
 from tidings.functions.text import tokens
 from tidings.operators.articles import explode_articles
 from tidings.operators.replies import reply_facts
@@ -42,7 +42,7 @@ def bodies(draw):
 @given(st.lists(bodies(), min_size=20, max_size=40))
 def test_single_object_matches_strict_json(spark, batch):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(batch)], "i int, body string")
-    got = {r.i: r.ok for r in df.select("i", is_single_object("body", parse_body("body")).alias("ok")).collect()}
+    got = {r.i: r.ok for r in df.select("i", is_single_object("body").alias("ok")).collect()}
     for i, b in enumerate(batch):
         assert got[i] == (B.parse_object(b) is not None), b
 

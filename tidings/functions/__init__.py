@@ -7,6 +7,7 @@ from tidings.functions.envelope import (
     is_single_object,
     json_text,
     parse_body,
+    parse_single_object,
     string_field,
 )
 from tidings.functions.paths import parse_slice_path, slice_path
@@ -31,6 +32,7 @@ __all__ = [
     "parse_body",
     "parse_calendar_date",
     "parse_instant",
+    "parse_single_object",
     "parse_slice_path",
     "slice_path",
     "string_field",

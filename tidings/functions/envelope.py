@@ -8,9 +8,6 @@ without a Python worker and without a fixed schema that would coerce values.
 
 from pyspark.sql import Column, functions as F
 
-# A JSON string literal, matched possessively so long strings cannot
-# exhaust the regex stack.
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_SPACE = "[ \t\r\n]*"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -24,36 +21,27 @@ def parse_body(body) -> Column:
     return F.try_parse_json(_col(body))
 
 
-def _nothing_after_first_value(body: Column) -> Column:
-    """True when the first JSON value of an object body is also its last.
+def parse_single_object(body) -> Column:
+    """VARIANT of the body when it is exactly one JSON object, else null.
 
-    The parser stops after the first complete value, so trailing text must
-    be checked separately: the body must end with '}', and its brackets
-    (outside strings) must first balance at their very end. One regex pass
-    drops strings and every non-bracket character at once.
+    White space around the object is allowed; anything else after it is
+    not. The parser stops after the first complete value, so the body is
+    parsed inside two wrappers instead: ``[body]`` must be an array of one
+    element and ``{"k":body}`` an object of one key. Trailing text that
+    starts with ']' breaks the second, '}' breaks the first, ',' adds an
+    element, and anything else is not JSON, so both hold only when nothing
+    but white space follows. The object itself is the array's element.
     """
-    ends_with_brace = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-    brackets = F.split(F.regexp_replace(body, _JSON_STRING + r"|[^\[\]{}]", ""), "", -1)
-
-    def step(acc, ch):
-        depth = acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
-        first_zero = F.when((acc["z"] == 0) & (depth == 0), acc["i"] + 1).otherwise(acc["z"])
-        return F.struct(depth.alias("d"), first_zero.alias("z"), (acc["i"] + 1).alias("i"))
-
-    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("z"), F.lit(0).alias("i"))
-    balanced_at_end = F.aggregate(brackets, init, step, lambda acc: acc["z"] == acc["i"])
-    return F.when(ends_with_brace, balanced_at_end).otherwise(F.lit(False))
+    b = _col(body)
+    as_element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
+    as_value = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"k":'), b, F.lit("}"))), "$", "map<string,variant>")
+    single = b.rlike("^" + _JSON_SPACE + r"\{") & (F.size(as_element) == 1) & (F.size(as_value) == 1)
+    return F.when(F.coalesce(single, F.lit(False)), F.element_at(as_element, 1))
 
 
-def is_single_object(body, parsed) -> Column:
+def is_single_object(body) -> Column:
     """True if the body is exactly one JSON object, white space around it allowed."""
-    b = _col(body)
-    p = _col(parsed)
-    starts_object = b.rlike("^" + _JSON_SPACE + r"\{")
-    return F.coalesce(
-        F.when(p.isNotNull() & starts_object, _nothing_after_first_value(b)),
-        F.lit(False),
-    )
+    return parse_single_object(body).isNotNull()
 
 
 def field_type(parsed, path: str) -> Column:

@@ -17,9 +17,8 @@ from tidings.functions.envelope import (
     array_field,
     integer_field,
     is_object,
-    is_single_object,
     json_text,
-    parse_body,
+    parse_single_object,
     string_field,
 )
 from tidings.functions.text import is_blank
@@ -48,9 +47,9 @@ def reply_facts(replies: DataFrame, keep_body: bool = False) -> DataFrame:
     ``reason`` (first failing check, null when good) and ``good``.
     The body column is dropped unless ``keep_body`` is set.
     """
-    v = replies.withColumn("_v", parse_body("body"))
-    v = v.withColumn("parsed", is_single_object("body", "_v"))
-    obj = F.when(F.col("parsed"), F.col("_v"))
+    v = replies.withColumn("_v", parse_single_object("body"))
+    v = v.withColumn("parsed", F.col("_v").isNotNull())
+    obj = F.col("_v")
     v = v.select(
         "*",
         string_field(obj, "$.status").alias("status"),
