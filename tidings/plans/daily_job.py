@@ -7,7 +7,7 @@ scored slices are exported as CSV. Rejected watch entries are kept with
 their reason. Returns one audit row per slice of the run.
 
 Only the bronze folders of the run's days are listed and read back (the
-distinct request days are a short list), so the cost of a run does not grow
+distinct request days, a capped list), so the cost of a run does not grow
 with the bronze history.
 """
 
@@ -40,10 +40,11 @@ def run_daily_topic_job(
     run_id = new_run_id()
     shared_folder(spark)
     requests, rejected, duplicates = build_requests(watches)
+    requests = requests.checkpoint()
     lake.write_run_table(rejected, root, REJECTED_WATCHES, run_id)
     lake.write_run_table(duplicates, root, REJECTED_KEYS, run_id)
     lake.write_bronze(fetch_pages(requests, transport_factory, max_pages, concurrency), root, dedupe=False)
-    wanted = requests.select(*KEYS).checkpoint()
+    wanted = requests.select(*KEYS)
     bronze = lake.read_bronze(spark, root)
     days = lake.days_filter(wanted)
     if days is not None:
