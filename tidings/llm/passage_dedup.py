@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidings.llm.common import ROW, batch_function, checkpointed, map_frames, numbered, table
@@ -124,7 +125,7 @@ def _sorted_runs(groups: int):
             shared = common_lengths(some)
             rest = some[np.arange(WIDTH) >= shared[:, None]]
             coded = own[["key", "times", "least", "most"]].to_numpy(np.int64)
-            yield pd.DataFrame({"group": [int(g)], "shared": [shared.astype("<i2").tobytes()], "rest": [rest.tobytes()], "facts": [coded.tobytes()]})
+            yield pd.DataFrame({"group": [int(g)], "shared": [shared.astype("<i2").tobytes()], "rest": [zstandard.compress(rest.tobytes())], "facts": [coded.tobytes()]})
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
@@ -143,7 +144,7 @@ def _sorted_runs(groups: int):
 
 def _decoded(shared: bytes, rest: bytes) -> Iterator[tuple[bytes, int]]:
     """The strings of a front-coded run, each with the length it shares with the one before."""
-    string, at = b"", 0
+    string, at, rest = b"", 0, zstandard.decompress(rest)
     for n in np.frombuffer(shared, "<i2").tolist():
         string = string[:n] + rest[at : at + WIDTH - n]
         at += WIDTH - n
@@ -239,12 +240,11 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_passages(rows: DataFrame) -> DataFrame:
     """``_row`` and ``spans`` (start << 32 | end, in bytes) of each numbered text with repeated strings. ``rows`` is a stored table."""
-    texts = rows.select(ROW, "text").where(F.octet_length("text") >= LENGTH)
-    cores = map_frames(texts, _list_cores, f"{ROW} long, core long")
+    cores = map_frames(rows.select(ROW, "text"), _list_cores, f"{ROW} long, core long")
     shared = checkpointed(cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"))
     groups = max(1, math.ceil((shared.agg(F.sum("n")).first()[0] or 0) / PER_GROUP))
     hits = cores.join(shared.select("core"), "core").groupBy(ROW).agg(F.collect_set("core").alias("cores"))
-    wanted = texts.join(hits, ROW)
+    wanted = rows.join(hits, ROW)  # all columns, so that a caller's join of ``rows`` can use the same exchange
     runs = map_frames(wanted, _sorted_runs(groups), "group int, shared binary, rest binary, facts binary")
     answers = runs.groupBy("group").applyInPandas(_merge, "key long, fewest int, most int").distinct()
     found = map_frames(wanted, _occurrences, f"key long, {ROW} long, place long").join(answers, "key")
