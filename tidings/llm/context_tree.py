@@ -251,7 +251,7 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 5) -> DataFrame:
     tokens, least = (words or 0) + ends, 2
     together = counted.where(f"kind = {SEQUENCE}").groupBy(F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * least) - 1)))
     nodes = together.applyInPandas(_short_nodes(depth, least), "j int, node long, zeros double, ones double, longer double")
-    sums = nodes.groupBy("j", "node").agg(*[F.sum(x).alias(x) for x in ("zeros", "ones", "longer")]).toPandas()
+    sums = nodes.groupBy("j", "node").agg(*[F.sum(x).alias(x) for x in ("zeros", "ones", "longer")]).toArrow().to_pandas()
     scores = together.applyInPandas(_sequence_scores(depth, least, _upper_levels(sums, least - 1)), "kind int, key long, value double")
     values = counted.where(f"kind = {WORD}").select("kind", "key", F.col("n").cast("double").alias("value")).union(scores)
     sent = listed.select("block", "kind", "key").join(values, ["kind", "key"]).groupBy("block")

@@ -41,7 +41,7 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.
 
 def with_code(df: DataFrame, vector: str, bits: int) -> DataFrame:
     """``df`` with the binary code of ``vector`` as the low ``bits`` of ``code``."""
-    sample = df.orderBy(F.xxhash64(vector)).limit(SAMPLE).select(vector).toPandas()[vector]
+    sample = df.orderBy(F.xxhash64(vector)).limit(SAMPLE).select(vector).toArrow().to_pandas()[vector]
     dim = int(sample.map(len).mode()[0]) if len(sample) else 1
     bits = min(bits, dim)
 

@@ -18,6 +18,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,14 @@ from tidings.llm.common import batch_function, checkpointed, per_process, table
 
 END = 0
 #: Words whose ids a worker process keeps, about 200 bytes each.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
+
+
+def byte_characters() -> dict[int, int]:
+    """The characters that byte-level vocabularies write for the bytes 0 to 255: visible ones for themselves, then from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: b if b in visible else 256 + others.index(b) for b in range(256)}
 
 
 class WordIds(dict):
@@ -38,6 +47,8 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.characters = byte_characters()
 
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b",", b".") and word[-2:-1].isalpha():  # letters never share a token with punctuation
@@ -55,14 +66,22 @@ class WordIds(dict):
         if len(self) > KEPT_WORDS:
             self.clear()
         stems = {w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in words.difference(self)}
-        new = [w for w in stems.difference(self) if w]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        others = []
+        for w in stems.difference(self):
+            if w.isalpha():  # ASCII letters: nothing to prepare
+                self[w] = array("I", [t.id for t in self.merge(w.decode())]).tobytes()
+            elif (text := w.decode()).isalpha() and text == text.lower() and is_normalized("NFC", text):
+                self[w] = array("I", [t.id for t in self.merge(w.decode("latin-1").translate(self.characters))]).tobytes()
+            elif w:
+                others.append(w)
+        for w, e in zip(others, self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
             self[w] = np.array(e.ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if "<|" in text:  # may name a special token, which is matched before lower-casing
-            return self.raw(text)
-        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        # The name of a special token is matched before lower-casing.
+        words = [None if "<|" in t else t.encode().lower().split() for t in texts]
+        self.learn(set().union(*filter(None, words)))
+        return [self.raw(t) if w is None else b"".join(map(self.__getitem__, w)) for t, w in zip(texts, words)]
 
 
 def fill(room: int, counts: dict[int, int]) -> list[tuple[int, int]]:
@@ -126,10 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, id_column:
         ids = per_process("word_ids_" + re.sub(r"\W", "_", tokenizer), lambda: WordIds(tokenizer))
         lengths, crcs = [], []
         for i in range(0, len(texts), 256):
-            some = [t or "" for t in texts[i : i + 256]]
-            ids.learn(set().union(*[t.encode().lower().split() for t in some if "<|" not in t]))
-            for t in some:
-                data = ids.encode(t) + b"\0\0\0\0"
+            for coded in ids.encode([t or "" for t in texts[i : i + 256]]):
+                data = coded + b"\0\0\0\0"
                 lengths.append(len(data) // 4)
                 crcs.append([zlib.crc32(data[k : k + 4 * size]) for k in range(0, len(data), 4 * size)])
         return pd.DataFrame({"n": lengths, "crcs": crcs})

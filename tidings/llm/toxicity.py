@@ -95,16 +95,16 @@ def fit_models(examples: DataFrame) -> Models:
     )
     known = (
         every.where(F.col("k0") + F.col("k1") >= LEAST).orderBy(F.desc(F.col("k0") + F.col("k1")), "word").limit(MAX_WORDS)
-        .select("*", F.xxhash64("word").alias("hash")).toPandas()
+        .select("*", F.xxhash64("word").alias("hash")).toArrow().to_pandas()
     )
     stems = (
         every.where("word <> ''").groupBy(F.substring(F.encode("word", "utf-8"), 1, STEM).alias("stem"))
         .agg(F.count_if(F.col("k0") > 0).alias("k0"), F.count_if(F.col("k1") > 0).alias("k1"))
-        .orderBy(F.desc(F.col("k0") + F.col("k1")), "stem").limit(MAX_WORDS).toPandas()
+        .orderBy(F.desc(F.col("k0") + F.col("k1")), "stem").limit(MAX_WORDS).toArrow().to_pandas()
     )
     often = (
         counted.where("n0 + n1 > 1").orderBy(F.desc(F.col("n0") + F.col("n1")), "v", "w").limit(MAX_PAIRS)
-        .select(F.xxhash64("v").alias("v"), F.xxhash64("w").alias("w"), "n0", "n1").toPandas()
+        .select(F.xxhash64("v").alias("v"), F.xxhash64("w").alias("w"), "n0", "n1").toArrow().to_pandas()
     )
     return _smoothed(known, stems, often)
 
@@ -182,7 +182,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Mod
     def features(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([models.features(t) for t in texts], columns=["a", "b"], dtype=float)
 
-    seen = sample.where(apart).select("toxic", batch_function(features, "a double, b double")("text").alias("x")).select("toxic", "x.*").toPandas()
+    seen = sample.where(apart).select("toxic", batch_function(features, "a double, b double")("text").alias("x")).select("toxic", "x.*").toArrow().to_pandas()
     if seen["toxic"].nunique() == 2:
         models.curve = _fit_curve(seen[["a", "b"]].to_numpy(), seen["toxic"].to_numpy(float))
     return models
