@@ -68,10 +68,10 @@ words = st.sampled_from(["good", "bad", "Harbour", "port", "talks", "x", "1", "
 def test_scores_ignore_case_and_partitioning(spark, titles, parts):
     weights = spark.createDataFrame([("good", 700), ("bad", -800), ("harbour", 100), ("été", -50)], "token string, weight int")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "i long, title string")
-    base = {tuple(r) for r in score_linear(df, "title", weights, key=["i"], keep_margin=True).collect()}
+    base = {tuple(r) for r in score_linear(df, "title", weights, keep_margin=True).collect()}
     upper = df.withColumn("title", F.upper("title")).repartition(parts)
     shouted = {(r.i, r.z, r.title_sentiment, r.title_sentiment_grade)
-               for r in score_linear(upper, "title", weights, key=["i"], keep_margin=True).collect()}
+               for r in score_linear(upper, "title", weights, keep_margin=True).collect()}
     assert {(i, z, s, g) for i, _, z, s, g in base} == shouted
     assert len(base) == len(titles)
 

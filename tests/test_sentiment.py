@@ -7,15 +7,11 @@ from tidings.operators.sentiment import label_agreement, parse_sentiment_label,
 from tidings.sources.tables import read_table
 
 
-def test_join_path_equals_inlined_path(spark, data_dir):
+def test_scores_equal_plain_rules(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     arts = read_table(spark, folder, "news_articles").select("article_id", "title")
     weights = read_table(spark, folder, "sentiment_weights")
-    inlined = score_linear(arts, "title", weights, key=["article_id"], keep_margin=True)
-    joined = score_linear(arts, "title", weights, key=["article_id"], keep_margin=True, max_inline=10)
-    assert "Generate explode" in joined._jdf.queryExecution().executedPlan().toString()
-    a = {tuple(r) for r in inlined.collect()}
-    assert a == {tuple(r) for r in joined.collect()}
+    a = {tuple(r) for r in score_linear(arts, "title", weights, keep_margin=True).collect()}
     w = {r["token"]: r["weight"] for r in B.rows(folder, "sentiment_weights")}
     assert a == {(x["article_id"], x["title"], *B.linear(x["title"], w)) for x in B.rows(folder, "news_articles")}
 
@@ -25,14 +21,13 @@ def test_blank_and_tokenless_text(spark):
     # made-up titles covering blank, empty, punctuation-only and repeated tokens
     titles = [None, "", "   ", "...", "good good", "BAD news", "Good, bad!"]
     df = spark.createDataFrame(pd.DataFrame({"id": range(len(titles)), "title": titles}))
-    for limit in (10, 0):
-        got = {r.id: (r.z, r.title_sentiment, r.title_sentiment_grade)
-               for r in score_linear(df, "title", weights, key=["id"], keep_margin=True, max_inline=limit).collect()}
-        assert got[0] == got[1] == got[2] == (None, None, None)
-        assert got[3] == (0, "POSITIVE", 0.5)
-        assert got[4] == (1600, "POSITIVE", 0.832)
-        assert got[5] == (-900, "NEGATIVE", 0.7109)
-        assert got[6] == (-100, "NEGATIVE", 0.525)
+    got = {r.id: (r.z, r.title_sentiment, r.title_sentiment_grade)
+           for r in score_linear(df, "title", weights, keep_margin=True).collect()}
+    assert got[0] == got[1] == got[2] == (None, None, None)
+    assert got[3] == (0, "POSITIVE", 0.5)
+    assert got[4] == (1600, "POSITIVE", 0.832)
+    assert got[5] == (-900, "NEGATIVE", 0.7109)
+    assert got[6] == (-100, "NEGATIVE", 0.525)
 
 
 def test_label_text(spark):

@@ -31,7 +31,7 @@ def _reason() -> Column:
     """First failing check of a reply, in a fixed order; null when good."""
     return (
         F.when(F.col("feed").isNull() | F.col("topic").isNull(), F.lit("missing_key"))
-        .when(F.col("http_status") != 200, F.lit("http_error"))
+        .when(~F.col("http_status").eqNullSafe(200), F.lit("http_error"))
         .when(F.col("body").isNull(), F.lit("no_body"))
         .when(~F.col("parsed"), F.lit("corrupt"))
         .when(F.coalesce(F.col("status") != "ok", F.lit(True)), F.lit("api_error"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidings.session import shared_folder
 from tidings.functions.text import tokens
 from tidings.functions.times import parse_instant, utc_day
 
@@ -90,6 +91,9 @@ def rank_within_groups(
     local = chunked.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(*order))
     )
+    # Both branches below must see the same chunks, so the numbered rows are stored.
+    shared_folder(spark)
+    local = local.checkpoint()
     sizes = local.groupBy(*group, "_chunk").agg(F.max("_local").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

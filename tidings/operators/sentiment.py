@@ -7,10 +7,8 @@ Linear scorer
     confidence of the chosen label. Null, empty or blank text gets nulls;
     other text without tokens gets ``z = 0``.
 
-    A vocabulary of checked, bounded size is inlined as a map literal and
-    summed with the native ``aggregate`` function: no shuffle, no Python.
-    A larger vocabulary is joined on exploded tokens instead (a shuffle,
-    but no size limit), which gives the same numbers.
+    Each different text is split into tokens once and joined with the weights,
+    whatever the size of the vocabulary; Spark broadcasts a small one.
 
 Model scorer
     Any two-class classifier behind ``predict(texts) -> (labels, grades)``,
@@ -22,7 +20,6 @@ the older ``"POSITIVE (0.9987)"`` display text into the same pair.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -31,9 +28,6 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from tidings.functions.text import is_blank, tokens
 from tidings.session import ship_by_value
 
-# Vocabularies up to this many tokens are inlined into the plan as a map.
-MAX_INLINE_VOCABULARY = 50_000
-
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
 
@@ -52,79 +46,23 @@ def grade_of(z) -> Column:
     return F.round(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(z) / F.lit(1000.0))), 4)
 
 
-def inline_vocabulary(weights: DataFrame, limit: int = MAX_INLINE_VOCABULARY) -> Column | None:
-    """The vocabulary as a map literal, or None when it has more than ``limit`` tokens.
-
-    At most ``limit + 1`` rows ever reach the driver.
-    """
-    rows = weights.select("token", "weight").where(F.col("token").isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    merged: dict[str, int] = {}
-    for r in rows:
-        merged[r["token"]] = merged.get(r["token"], 0) + int(r["weight"] or 0)
-    # One JSON text literal, parsed once by constant folding: building the map
-    # from one literal per entry would cost two driver calls per token.
-    return F.from_json(F.lit(json.dumps(merged)), "map<string,bigint>")
-
-
-def margin_with_map(text, vocabulary: Column) -> Column:
-    """Linear margin ``z`` of a text column against an inlined vocabulary."""
-    t = _col(text)
-    total = F.aggregate(
-        tokens(t),
-        F.lit(0).cast("bigint"),
-        lambda acc, tok: acc + F.coalesce(F.try_element_at(vocabulary, tok), F.lit(0).cast("bigint")),
-    )
-    return F.when(~is_blank(t), total)
-
-
-def _margin_by_join(df: DataFrame, text: str, weights: DataFrame, key: list[str]) -> DataFrame:
-    """Adds ``_z`` by exploding tokens and joining the vocabulary (no size limit)."""
-    toks = df.select(*key, F.explode(tokens(text)).alias("_tok"))
-    w = weights.groupBy(F.col("token").alias("_tok")).agg(F.sum("weight").cast("bigint").alias("_w"))
-    sums = toks.join(w, "_tok", "inner").groupBy(*key).agg(F.sum("_w").cast("bigint").alias("_zs"))
-    out = df.join(sums, key, "left")
-    z = F.when(~is_blank(text), F.coalesce(F.col("_zs"), F.lit(0).cast("bigint")))
-    return out.withColumn("_z", z).drop("_zs")
-
-
-def score_linear(
-    df: DataFrame,
-    column: str,
-    weights: DataFrame,
-    key: list[str] | None = None,
-    keep_margin: bool = False,
-    prefix: str | None = None,
-    vocabulary: Column | None = None,
-    max_inline: int = MAX_INLINE_VOCABULARY,
-) -> DataFrame:
-    """Add ``{column}_sentiment`` and ``{column}_sentiment_grade`` (and ``z``).
-
-    ``key`` names columns that identify a row; it is needed only when the
-    vocabulary is too large to inline. ``vocabulary`` is an already inlined
-    vocabulary (from ``inline_vocabulary``), for callers that score many
-    batches with the same weights.
-    """
+def score_linear(df: DataFrame, column: str, weights: DataFrame, keep_margin: bool = False, prefix: str | None = None) -> DataFrame:
+    """Add ``{column}_sentiment`` and ``{column}_sentiment_grade`` (and ``z``)."""
     name = prefix or column
-    vocab = vocabulary if vocabulary is not None else inline_vocabulary(weights, max_inline)
-    if vocab is not None:
-        out = df.withColumn("_z", margin_with_map(column, vocab))
-    else:
-        if not key:
-            raise ValueError("a row key is required to score with a large vocabulary")
-        out = _margin_by_join(df, column, weights, key)
-    out = out.withColumn(f"{name}_sentiment", label_of("_z")).withColumn(
-        f"{name}_sentiment_grade", grade_of("_z")
+    known = weights.groupBy(F.col("token").alias("_token")).agg(F.sum("weight").cast("bigint").alias("_weight"))
+    texts = df.select(F.col(column).alias("_text")).where(~is_blank("_text")).distinct()
+    sums = (
+        texts.select("_text", F.explode_outer(tokens("_text")).alias("_token")).join(known, "_token", "left")
+        .groupBy("_text").agg(F.coalesce(F.sum("_weight"), F.lit(0)).cast("bigint").alias("_z"))
     )
-    if keep_margin:
-        return out.withColumnRenamed("_z", "z")
-    return out.drop("_z")
+    out = df.join(sums, df[column] == sums["_text"], "left").select(*df.columns, "_z")
+    out = out.withColumn(f"{name}_sentiment", label_of("_z")).withColumn(f"{name}_sentiment_grade", grade_of("_z"))
+    return out.withColumnRenamed("_z", "z") if keep_margin else out.drop("_z")
 
 
 # "POSITIVE (0.9987)": a label word, one space, a plain decimal in brackets.
-_LABEL_WITH_GRADE = r"^(POSITIVE|NEGATIVE) \(([0-9]+(?:\.[0-9]+)?)\)$"
-_PLAIN_GRADE = r"^[0-9]+(?:\.[0-9]+)?$"
+_LABEL_WITH_GRADE = r"^(POSITIVE|NEGATIVE) \(([0-9]+(?:\.[0-9]+)?)\)\z"
+_PLAIN_GRADE = r"^[0-9]+(?:\.[0-9]+)?\z"
 
 
 def parse_sentiment_label(label, grade=None) -> Column:
@@ -181,31 +119,6 @@ def score_with_model(df: DataFrame, column: str, model_factory: Callable[[], Pre
     )
 
 
-def flair_model(name: str = "en-sentiment") -> Callable[[], Predictor]:
-    """A model factory for a Flair text classifier, loaded once per task.
-
-    Flair is imported lazily on the executor, so it is needed only where
-    this scorer actually runs.
-    """
-
-    def make() -> Predictor:
-        from flair.data import Sentence
-        from flair.models import TextClassifier
-
-        classifier = TextClassifier.load(name)
-
-        def predict(texts: list) -> tuple:
-            sentences = [Sentence(t) for t in texts]
-            classifier.predict(sentences, mini_batch_size=64)
-            labels = [s.labels[0].value if s.labels else None for s in sentences]
-            grades = [float(s.labels[0].score) if s.labels else None for s in sentences]
-            return labels, grades
-
-        return predict
-
-    return make
-
-
 def label_agreement(df: DataFrame, first: str, second: str, by: list[str]) -> DataFrame:
     """How often two scorers give the same label, per group.
 

@@ -86,14 +86,14 @@ def latest_per_publisher(spark: SparkSession, tables: str, k: int = 20) -> DataF
 def score_titles_linear(spark: SparkSession, tables: str) -> DataFrame:
     """Linear sentiment of every headline: margin, label and confidence."""
     arts = _articles(spark, tables).select("article_id", "title")
-    scored = score_linear(arts, "title", _weights(spark, tables), key=["article_id"], keep_margin=True)
+    scored = score_linear(arts, "title", _weights(spark, tables), keep_margin=True)
     return scored.select("article_id", "z", "title_sentiment", "title_sentiment_grade")
 
 
 def score_descriptions_linear(spark: SparkSession, tables: str) -> DataFrame:
     """The same scorer on the description column, named after it."""
     arts = _articles(spark, tables).select("article_id", "description")
-    scored = score_linear(arts, "description", _weights(spark, tables), key=["article_id"])
+    scored = score_linear(arts, "description", _weights(spark, tables))
     return scored.select("article_id", "description_sentiment", "description_sentiment_grade")
 
 
@@ -116,7 +116,7 @@ def topic_headline_sentiment(
     arts = _topic_articles(spark, tables, terms or HEADLINE_TOPIC, language)
     arts = Q.filter_date_range(arts, start, end)
     top = Q.top_per_group(arts, ["date"], Q.order_columns("popularity"), k)
-    scored = score_linear(top, "title", _weights(spark, tables), key=["article_id"])
+    scored = score_linear(top, "title", _weights(spark, tables))
     return scored.select(
         "date", F.col("rank").cast("int"), "article_id", "sourceName", "title",
         "title_sentiment", "title_sentiment_grade",
@@ -128,7 +128,7 @@ def topic_day_sentiment_counts(
 ) -> DataFrame:
     """Daily tone of a topic: positive and negative headlines and mean confidence."""
     arts = _topic_articles(spark, tables, terms or HEADLINE_TOPIC, language).select("article_id", "date", "title")
-    scored = score_linear(arts, "title", _weights(spark, tables), key=["article_id"])
+    scored = score_linear(arts, "title", _weights(spark, tables))
     return scored.groupBy("date").agg(
         F.count(F.lit(1)).alias("articles"),
         F.count(F.when(F.col("title_sentiment") == "POSITIVE", 1)).alias("positive"),
@@ -143,7 +143,7 @@ def publisher_day_sentiment(spark: SparkSession, tables: str, language: str = HE
     arts = Q.filter_language(arts, language).where(
         F.col("sourceName").isNotNull() & F.col("date").isNotNull()
     ).select("article_id", "sourceName", "date", "title")
-    scored = score_linear(arts, "title", _weights(spark, tables), key=["article_id"])
+    scored = score_linear(arts, "title", _weights(spark, tables))
     out = scored.groupBy("sourceName", "date").agg(
         F.count("title_sentiment").alias("labelled"),
         F.count(F.when(F.col("title_sentiment") == "POSITIVE", 1)).alias("positive"),

@@ -34,7 +34,7 @@ def run_daily_topic_job(
     weights: DataFrame,
     transport_factory: Callable[[], Transport],
     root: str,
-    max_pages: int = 10,
+    max_pages: int | None = None,
     concurrency: int | None = None,
 ) -> DataFrame:
     run_id = new_run_id()
@@ -46,8 +46,5 @@ def run_daily_topic_job(
     lake.write_bronze(fetch_pages(requests, transport_factory, max_pages, concurrency), root, dedupe=False)
     wanted = requests.select(*KEYS)
     bronze = lake.read_bronze(spark, root)
-    days = lake.days_filter(wanted)
-    if days is not None:
-        bronze = bronze.where(days)
-    replies = bronze.join(wanted, KEYS, "left_semi")
+    replies = bronze.where(lake.days_filter(wanted)).join(wanted, KEYS, "left_semi")
     return run_daily(spark, replies, weights, root, run_id)

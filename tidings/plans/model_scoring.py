@@ -25,6 +25,6 @@ def compare_title_scorers(
     silver: DataFrame, weights: DataFrame, model_factory: Callable[[], Predictor], by: list[str] | None = None
 ) -> DataFrame:
     """Per feed and day: headlines labelled by both scorers, and how many agree."""
-    linear = score_linear(silver, "title", weights, key=KEYS + ["page", "pos"], prefix="linear")
+    linear = score_linear(silver, "title", weights, prefix="linear")
     both = score_with_model(linear, "title", model_factory, prefix="model")
     return label_agreement(both, "linear_sentiment", "model_sentiment", by or ["feed", "date"])

@@ -114,7 +114,7 @@ def multi_topic_top_headlines(spark: SparkSession, tables: str) -> DataFrame:
 def multi_topic_headline_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """The first pages of every usable entry and day, with headline sentiment."""
     top = _first_pages(spark, tables)
-    scored = score_linear(top, "title", read_table(spark, tables, "sentiment_weights"), key=["watch_id", "date", "rank"])
+    scored = score_linear(top, "title", read_table(spark, tables, "sentiment_weights"))
     return scored.select(
         "watch_id", "date", F.col("rank").cast("int"), "article_id", "title_sentiment", "title_sentiment_grade"
     )

@@ -66,14 +66,13 @@ def _with_markers(rows: DataFrame, slices: DataFrame | None, columns: list[str])
     return rows.select(*columns).unionByName(markers.select(*columns))
 
 
-def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None, rebalance: bool = True) -> None:
+def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
     """Replace the slices present in ``df`` under ``path``, leave all others.
 
-    With ``rebalance`` the rows are first rebalanced on the slice keys (AQE
-    sizes the files and splits skewed slices); without it every task writes
-    the slices it holds.
+    The rows are first rebalanced on the slice keys: AQE sizes the files and
+    splits skewed slices.
     """
-    rows = df.hint("rebalance", *KEYS) if rebalance else df
+    rows = df.hint("rebalance", *KEYS)
     writer = (
         rows
         .write.mode("overwrite")
@@ -93,15 +92,16 @@ def write_bronze(replies: DataFrame, root: str, dedupe: bool = True) -> None:
     the task that fetched them, with no shuffle in between: a fetch is not
     repeatable, and a shuffle after it could mix the rows of two attempts if
     an executor were lost, while a task that writes its own rows commits
-    all of them or none. Slices in the input replace their earlier bronze
-    directories.
+    all of them or none. They are added to what is stored, so that a later
+    fetch that fails leaves earlier good replies in place; otherwise slices in
+    the input replace their earlier bronze directories.
     """
     cols = KEYS + [c for c in BRONZE_COLUMNS if c in replies.columns]
     rows = replies.select(*cols)
     if dedupe:
         _replace(rows.dropDuplicates(["reply_id"]), layer_path(root, BRONZE), "parquet", BRONZE_OPTIONS)
     else:
-        _replace(rows, layer_path(root, BRONZE), "parquet", BRONZE_OPTIONS, rebalance=False)
+        rows.write.mode("append").partitionBy(*KEYS).options(**BRONZE_OPTIONS).parquet(layer_path(root, BRONZE))
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -154,20 +154,10 @@ def select_slices(silver: DataFrame, topics: list[str] | None = None, start: str
     return out
 
 
-# Day lists turned into partition filters are capped at this length.
-MAX_PRUNE_DAYS = 10_000
-
-
 def days_filter(keys: DataFrame, column: str = "date"):
-    """A partition filter on the distinct days of ``keys``, or None when there
-    are more than ``MAX_PRUNE_DAYS`` (the caller's join then does the work).
-
-    At most ``MAX_PRUNE_DAYS + 1`` dates reach the driver.
-    """
-    days = [r[0] for r in keys.select(column).distinct().limit(MAX_PRUNE_DAYS + 1).collect()]
-    if len(days) > MAX_PRUNE_DAYS:
-        return None
-    return F.col(column).isin(days)
+    """A partition filter on the range of days in ``keys``."""
+    first, last = keys.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
 
 
 def write_run_table(df: DataFrame, root: str, layer: str, run_id: str) -> str:

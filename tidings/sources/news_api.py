@@ -25,7 +25,7 @@ import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -89,30 +89,35 @@ class RetryingTransport:
 
 
 def fetch_request_pages(
-    transport: Transport, url: str, max_pages: int, timeout: float, interval: float
-) -> list[tuple[int, str, int, str | None, datetime, str | None]]:
-    """All pages of one request: ``(page, url, status, next, received, body)``."""
-    pages = []
+    transport: Transport, url: str, max_pages: int | None, timeout: float, interval: float
+) -> Iterator[tuple[int, str, int, str | None, datetime, str | None]]:
+    """The pages of one request as they arrive: ``(page, url, status, next, received, body)``.
+
+    A connection that fails or times out is a reply with status 0 and no body.
+    """
     seen = set()
     page, current = 1, url
     while True:
-        status, headers, body = transport.get(current, timeout)
+        try:
+            status, headers, body = transport.get(current, timeout)
+        except OSError:
+            status, headers, body = 0, None, None
         link = next_link(headers)
-        pages.append((page, current, int(status), link, datetime.now(timezone.utc), body))
+        link = urljoin(current, link) if link else None
+        yield page, current, int(status), link, datetime.now(timezone.utc), body
         seen.add(current)
-        if status != 200 or link is None or page >= max_pages:
+        if status != 200 or link is None or page == max_pages:
             break
         if _origin(link) != _origin(current) or link in seen:
             break
         page, current = page + 1, link
         time.sleep(interval)
-    return pages
 
 
 def fetch_pages(
     requests: DataFrame,
     transport_factory: Callable[[], Transport],
-    max_pages: int = 10,
+    max_pages: int | None = None,
     concurrency: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
     interval: float = DEFAULT_INTERVAL_SECONDS,
@@ -127,13 +132,9 @@ def fetch_pages(
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for batch in batches:
-            rows = []
             for req in batch.itertuples(index=False):
-                for page, url, status, link, received, body in fetch_request_pages(
-                    transport, req.url, max_pages, timeout, interval
-                ):
-                    rows.append((req.feed, req.topic, req.date, page, url, status, link, received, body))
-            yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
+                for reply in fetch_request_pages(transport, req.url, max_pages, timeout, interval):
+                    yield pd.DataFrame([(req.feed, req.topic, req.date, *reply)], columns=FETCH_SCHEMA.fieldNames())
 
     fetched = requests.select(*KEYS, "url").repartition(parts).mapInPandas(fetch, FETCH_SCHEMA)
     reply_id = F.xxhash64("request_url", "received_at", "feed", "topic", "date", "page")

@@ -19,25 +19,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    Reply bodies are large and parsing them is the costly step; a small
-    table stored as one file would otherwise be parsed by a single task.
-    A large table already has many more splits than cores and is returned
-    unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Stored replies with the types the jobs expect."""
     df = read_table(spark, folder, "raw_replies")
     typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in REPLY_SCHEMA.fields])
-    return spread(typed)
+    return typed
 
 
 def stream_path(folder: str, name: str) -> str:
