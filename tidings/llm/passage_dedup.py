@@ -79,9 +79,9 @@ def _list_cores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _surroundings(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """The anchors of each text whose core is among its ``cores``, and the bytes around them."""
+    """The anchors of each text whose core is among its ``_cores``, and the bytes around them."""
     around = np.concatenate([np.arange(LENGTH), -np.arange(1, SPREAD)]) + SPREAD
-    for row, text, cores in zip(frame[ROW], frame["text"], frame["cores"]):
+    for row, text, cores in zip(frame[ROW], frame["text"], frame["_cores"]):
         data = _bytes(text)
         place, least, most = anchors(data)
         core = _cores(data, place)
@@ -239,17 +239,17 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def repeated_passages(rows: DataFrame) -> DataFrame:
-    """``_row`` and ``spans`` (start << 32 | end, in bytes) of each numbered text with repeated strings. ``rows`` is a stored table."""
+    """``_row`` and ``_spans`` (start << 32 | end, in bytes) of each numbered text with repeated strings. ``rows`` is a stored table."""
     cores = map_frames(rows.select(ROW, "text"), _list_cores, f"{ROW} long, core long")
     shared = checkpointed(cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"))
     groups = max(1, math.ceil((shared.agg(F.sum("n")).first()[0] or 0) / PER_GROUP))
-    hits = cores.join(shared.select("core"), "core").groupBy(ROW).agg(F.collect_set("core").alias("cores"))
+    hits = cores.join(shared.select("core"), "core").groupBy(ROW).agg(F.collect_set("core").alias("_cores"))
     wanted = rows.join(hits, ROW)  # all columns, so that a caller's join of ``rows`` can use the same exchange
     runs = map_frames(wanted, _sorted_runs(groups), "group int, shared binary, rest binary, facts binary")
     answers = runs.groupBy("group").applyInPandas(_merge, "key long, fewest int, most int").distinct()
     found = map_frames(wanted, _occurrences, f"key long, {ROW} long, place long").join(answers, "key")
     start, end = F.col("place") - F.col("most"), F.col("place") - F.col("fewest") + LENGTH
-    return found.groupBy(ROW).agg(F.collect_set(F.shiftleft(start, 32) + end).alias("spans"))
+    return found.groupBy(ROW).agg(F.collect_set(F.shiftleft(start, 32) + end).alias("_spans"))
 
 
 def _covered(size: int, spans: np.ndarray | None) -> np.ndarray:
@@ -279,7 +279,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else _left(t, s)[0].decode(errors="ignore") for t, s in zip(texts, spans)], dtype=object)
 
-    joined = rows.join(repeated_passages(rows), ROW, "left").withColumn("_text", batch_function(cut, "string")("text", "spans"))
+    joined = rows.join(repeated_passages(rows), ROW, "left").withColumn("_text", batch_function(cut, "string")("text", "_spans"))
     return joined.select(*[F.col("_text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
@@ -294,5 +294,5 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
             out.append((len(gone), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    result: Column = batch_function(digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "spans")
+    result: Column = batch_function(digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "_spans")
     return rows.join(repeated_passages(rows), ROW, "left").withColumn("d", result).select("doc_id", "d.*")
