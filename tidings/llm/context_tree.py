@@ -36,6 +36,8 @@ from tidings.session import ship_by_value
 #: Text bytes in a block, about; longer documents make larger ones.
 BLOCK_BYTES = 24_000_000
 CHUNK_BYTES = 3_000_000
+#: Sequences or words that are stored in one row.
+PACKED = 20_000
 WORD, SEQUENCE, END = 0, 1, b"\n"
 
 
@@ -94,8 +96,11 @@ def _listed(depth: int):
                     words.update(dict.fromkeys((w for t in texts for w in t), 0))
         keys = np.concatenate([np.fromiter(map(_hash, words), np.int64, len(words)), sequences[0]])
         n = np.concatenate([np.fromiter(words.values(), np.int64, len(words)), sequences[1].astype(np.int64)])
-        kinds = np.repeat([WORD, SEQUENCE], [len(words), len(sequences[0])])
-        return pd.DataFrame({"block": block["block"].iloc[0], "kind": kinds, "key": keys, "n": n})
+        parts = [(kind, i, min(i + PACKED, end)) for kind, start, end in ((WORD, 0, len(words)), (SEQUENCE, len(words), len(keys))) for i in range(start, end, PACKED)]
+        return pd.DataFrame({
+            "block": block["block"].iloc[0], "kind": [kind for kind, _, _ in parts],
+            "keys": [keys[a:b] for _, a, b in parts], "ns": [n[a:b] for _, a, b in parts],
+        })
 
     return work
 
@@ -244,8 +249,8 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 5) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     dealt = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
-    listed = checkpointed(dealt.groupBy("block").applyInPandas(_listed(depth), "block int, kind int, key long, n long"))
-    counted = checkpointed(listed.groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    listed = checkpointed(dealt.groupBy("block").applyInPandas(_listed(depth), "block int, kind int, keys array<long>, ns array<int>"))
+    counted = checkpointed(listed.select("kind", F.explode(F.arrays_zip("keys", "ns")).alias("x")).groupBy("kind", F.col("x.keys").alias("key")).agg(F.sum("x.ns").alias("n")))
     words, distinct = counted.where(f"kind = {WORD}").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     ends = dealt.where("trains").count()
     tokens, least = (words or 0) + ends, 2
@@ -254,7 +259,7 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 5) -> DataFrame:
     sums = nodes.groupBy("j", "node").agg(*[F.sum(x).alias(x) for x in ("zeros", "ones", "longer")]).toArrow().to_pandas()
     scores = together.applyInPandas(_sequence_scores(depth, least, _upper_levels(sums, least - 1)), "kind int, key long, value double")
     values = counted.where(f"kind = {WORD}").select("kind", "key", F.col("n").cast("double").alias("value")).union(scores)
-    sent = listed.select("block", "kind", "key").join(values, ["kind", "key"]).groupBy("block")
+    sent = listed.select("block", "kind", F.explode("keys").alias("key")).join(values, ["kind", "key"]).groupBy("block")
     scored = dealt.groupBy("block").cogroup(sent).applyInPandas(
         _scored(depth, ends, tokens, (distinct or 0) + (ends > 0)),
         "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long",
