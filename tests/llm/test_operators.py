@@ -105,6 +105,7 @@ def test_pieces_round_trip(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for r in pieces.decode_ids(pieces.encode_text(docs, model, name="codes"), model, "codes").collect():
         assert r.decoded == (r.text or "")
+    assert all(r.round_trip for r in pieces.encode_and_check(docs, model).collect())
 
 
 def test_context_tree(docs, texts):
