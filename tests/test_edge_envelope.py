@@ -74,3 +74,12 @@ def test_late_page_and_refetch(spark, scratch_dir):
     assert got == [(1, "first again"), (2, "second storm")]
     quarantine = spark.read.parquet(f"{scratch_dir}/quarantine").where(F.col("reason").isNotNull())
     assert quarantine.count() == 0
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    from tidings.operators.replies import reply_facts
+
+    body = '{"status":"error","status":"ok","articles":[]}'  # made up for this test
+    replies = spark.createDataFrame([("f", "t", 200, body)], "feed string, topic string, http_status int, body string")
+    row = reply_facts(replies).first()
+    assert row.good and row.status == "ok"

@@ -1,14 +1,11 @@
-"""Fetching through a transport, and the model scorer, on rows built here."""
+"""Fetching through a transport, on rows built here."""
 
 import datetime as dt
 import os
 
-import pandas as pd
-
 from tidings.plans.daily_job import run_daily_topic_job
 from tidings.sources import lake
 from tidings.sources.news_api import RetryingTransport, fetch_pages, next_link
-from tidings.operators.sentiment import score_with_model
 
 BASE = "https://api.example.test/v2/everything?q=x"
 SECRET = "made-up-key-for-this-test-0000"
@@ -92,24 +89,6 @@ def test_daily_job_keeps_key_out_of_storage(spark, scratch_dir):
     assert len(scored) == 3 and {r.title_sentiment for r in scored} == {"POSITIVE"}
 
 
-def fixed_model():
-    def predict(texts):
-        return ["POSITIVE" if len(t) % 2 else "NEGATIVE" for t in texts], [0.75 for _ in texts]
-
-    return predict
-
-
-def test_model_scorer_scores_every_row(spark):
-    for n in (0, 1, 8, 9, 100):
-        titles = [f"title {i}" for i in range(n)] + [None, "", "   "]
-        df = spark.createDataFrame(pd.DataFrame({"id": range(len(titles)), "title": titles}))
-        out = {r.id: (r.title_sentiment, r.title_sentiment_grade) for r in score_with_model(df, "title", fixed_model).collect()}
-        assert len(out) == n + 3
-        for i in range(n):
-            assert out[i] == ("POSITIVE" if len(titles[i]) % 2 else "NEGATIVE", 0.75)
-        assert out[n] == out[n + 1] == out[n + 2] == (None, None)
-
-
 def test_retrying_transport_backs_off_on_rate_limits_and_server_errors():
     class Flaky:
         """Made-up server that answers with the given status codes in turn."""

@@ -12,7 +12,7 @@ KEYS_AWKWARD = [("My Feed", 'a OR "b/c"'), ("Desk+1", "C++ OR x"), ("Fëed", "Z
 
 
 def silver_rows(spark):
-    texts = ["x,y", 'say "hi"', "  lead", "trail  ", "one\r\ntwo", "lf\nonly", "😀 emoji", "", None]
+    texts = ["x,y", 'say "hi"', "  lead", "trail  ", "one\r\ntwo", "lf\nonly", "\\N", "\\\\N", "😀 emoji", "", None]
     rows = []
     for feed, topic in KEYS_AWKWARD:
         for i, t in enumerate(texts):
@@ -38,13 +38,14 @@ def test_rerun_replaces_only_chosen_slices(spark, scratch_dir):
     lake.replace_silver(df.unionByName(other_day), scratch_dir)
     chosen = spark.createDataFrame([("My Feed", 'a OR "b/c"', D1), ("Desk+1", "C++ OR x", D1)], "feed string, topic string, date date")
     new_rows = df.where(F.col("feed") == "My Feed").where(F.col("pos") == 0)
-    lake.replace_silver(new_rows, scratch_dir, rebuilt=chosen)
+    lake.replace_silver(new_rows, scratch_dir, emptied=chosen.where("feed = 'Desk+1'"))
+    assert spark.read.parquet(f"{scratch_dir}/silver").count() == 1 + 11 + 3 * 11
     back = lake.read_silver(spark, scratch_dir)
     per_slice = {(r.feed, r.topic, r.date): r["count"] for r in back.groupBy("feed", "topic", "date").count().collect()}
     assert per_slice[("My Feed", 'a OR "b/c"', D1)] == 1
     assert ("Desk+1", "C++ OR x", D1) not in per_slice
-    assert per_slice[("Fëed", "Zürich OR été", D1)] == 9
-    assert all(per_slice[(f, t, D2)] == 9 for f, t in KEYS_AWKWARD)
+    assert per_slice[("Fëed", "Zürich OR été", D1)] == 11
+    assert all(per_slice[(f, t, D2)] == 11 for f, t in KEYS_AWKWARD)
 
 
 def test_selection_prunes_directories(spark, scratch_dir):
@@ -73,7 +74,6 @@ def test_rerun_leaves_other_slice_files_untouched(spark, scratch_dir):
     lake.replace_silver(df.unionByName(df.withColumn("date", F.lit(D2))), scratch_dir)
     silver = os.path.join(scratch_dir, "silver")
     before = {k: v for k, v in _files(silver).items() if "date=2024-01-03" in k}
-    chosen = spark.createDataFrame([("My Feed", 'a OR "b/c"', D1)], "feed string, topic string, date date")
-    lake.replace_silver(df.where(F.col("feed") == "My Feed").limit(2), scratch_dir, rebuilt=chosen)
+    lake.replace_silver(df.where(F.col("feed") == "My Feed").limit(2), scratch_dir)
     after = {k: v for k, v in _files(silver).items() if "date=2024-01-03" in k}
     assert before and before == after

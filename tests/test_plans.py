@@ -1,7 +1,6 @@
 """Physical plans: the optimizations the jobs rely on are really there."""
 
 from tidings.operators import replies as R
-from tidings.operators.sentiment import score_with_model
 from tidings.plans import article_index, layers
 from tidings.sources.tables import read_replies
 
@@ -34,12 +33,3 @@ def test_bronze_to_silver_runs_without_python(spark, data_dir):
         plan = plan_of(df)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "PythonUDF" not in plan
 
-
-def test_model_scorer_runs_once_per_row(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, title string")
-
-    def model():
-        return lambda texts: (["POSITIVE"] * len(texts), [0.5] * len(texts))
-
-    scored = score_with_model(df, "title", model).where("title_sentiment = 'POSITIVE'")
-    assert plan_of(scored).count("ArrowEvalPython") == 1

@@ -14,9 +14,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tidings.plans import article_index, layer_jobs, legacy_archive, stored_replies, streaming_jobs, watch_list
+from tidings.plans import article_index, headline_model, layer_jobs, legacy_archive, stored_replies, streaming_jobs, watch_list
 
-MODULES = [stored_replies, layer_jobs, article_index, watch_list, legacy_archive, streaming_jobs]
+MODULES = [stored_replies, layer_jobs, article_index, watch_list, legacy_archive, streaming_jobs, headline_model]
 
 
 def jobs() -> dict:

@@ -6,7 +6,7 @@ number, an integer from a decimal, and an object element from anything else
 without a Python worker and without a fixed schema that would coerce values.
 """
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 _JSON_SPACE = "[ \t\r\n]*"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -16,6 +16,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as the standard does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_body(body) -> Column:
     """VARIANT of the first JSON value in the body, null if it is not JSON."""
     return F.try_parse_json(_col(body))

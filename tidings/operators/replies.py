@@ -14,6 +14,7 @@ insensitive to them (distinct counts, one winner per page).
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidings.functions.envelope import (
+    accept_repeated_keys,
     array_field,
     integer_field,
     is_object,
@@ -47,7 +48,9 @@ def reply_facts(replies: DataFrame, keep_body: bool = False) -> DataFrame:
     ``reason`` (first failing check, null when good) and ``good``.
     The body column is dropped unless ``keep_body`` is set.
     """
-    v = replies.withColumn("_v", parse_single_object("body"))
+    accept_repeated_keys(replies.sparkSession)
+    # An array of one, exploded: later steps can't pull the parse into their own expressions and repeat it.
+    v = replies.withColumn("_v", F.explode_outer(F.array(parse_single_object("body"))))
     v = v.withColumn("parsed", F.col("_v").isNotNull())
     obj = F.col("_v")
     v = v.select(

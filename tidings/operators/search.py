@@ -10,6 +10,8 @@ last), then ``url`` in code-point order, then ``article_id``.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidings.session import shared_folder
@@ -30,7 +32,14 @@ def filter_language(articles: DataFrame, language: str = "en") -> DataFrame:
 
 
 def filter_date_range(articles: DataFrame, start: str, end: str) -> DataFrame:
-    """Articles published on a UTC day from ``start`` to ``end`` inclusive."""
+    """Articles published on a UTC day from ``start`` to ``end`` inclusive.
+
+    ``publishedAt`` starts with the local day, at most one off the UTC day, so
+    a range of its text, one day wider on each side, is filtered at the scan.
+    """
+    if "publishedAt" in articles.columns:
+        first, after = (date.fromisoformat(d) + timedelta(n) for d, n in ((start, -1), (end, 2)))
+        articles = articles.where((F.col("publishedAt") >= str(first)) & (F.col("publishedAt") < str(after)))
     dated = articles if "date" in articles.columns else with_publication_time(articles)
     return dated.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 

@@ -1,4 +1,4 @@
-"""Headline sentiment scorers.
+"""The linear headline sentiment scorer, and legacy sentiment labels.
 
 Linear scorer
     ``z`` is the sum of integer token weights (thousandths), repeats counted,
@@ -10,23 +10,15 @@ Linear scorer
     Each different text is split into tokens once and joined with the weights,
     whatever the size of the vocabulary; Spark broadcasts a small one.
 
-Model scorer
-    Any two-class classifier behind ``predict(texts) -> (labels, grades)``,
-    loaded once per task and fed Arrow batches by an iterator pandas UDF.
-
-Both give a label and a DOUBLE confidence; ``parse_sentiment_label`` reads
-the older ``"POSITIVE (0.9987)"`` display text into the same pair.
+It gives a label and a DOUBLE confidence, as the trained model in
+``headline_model`` does; ``parse_sentiment_label`` reads the older ``"POSITIVE (0.9987)"`` display text into the same pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidings.functions.text import is_blank, tokens
-from tidings.session import ship_by_value
 
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
@@ -83,42 +75,6 @@ def parse_sentiment_label(label, grade=None) -> Column:
     return F.struct(F.when(ok, word).alias("label"), F.when(ok, g).alias("grade"))
 
 
-Predictor = Callable[[list], tuple]
-
-
-def score_with_model(df: DataFrame, column: str, model_factory: Callable[[], Predictor], prefix: str | None = None) -> DataFrame:
-    """Add ``{column}_sentiment`` and ``{column}_sentiment_grade`` from a model.
-
-    ``model_factory()`` runs once per task on the executor and returns
-    ``predict(texts) -> (labels, grades)``. Blank text is never sent to the
-    model and gets nulls. The UDF is marked nondeterministic so that the
-    optimizer evaluates it exactly once per row.
-    """
-    name = prefix or column
-    ship_by_value(model_factory)
-    out_type = T.StructType([T.StructField("label", T.StringType()), T.StructField("grade", T.DoubleType())])
-
-    def predict_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        predict = model_factory()
-        for texts in batches:
-            mask = texts.notna() & ~texts.fillna("").str.strip().eq("")
-            labels = pd.Series([None] * len(texts), dtype=object)
-            grades = pd.Series([None] * len(texts), dtype="float64")
-            if mask.any():
-                lab, grd = predict(texts[mask].tolist())
-                labels[mask.values] = list(lab)
-                grades[mask.values] = [float(x) for x in grd]
-            yield pd.DataFrame({"label": labels, "grade": grades})
-
-    udf = F.pandas_udf(predict_batches, out_type).asNondeterministic()
-    scored = df.withColumn("_pred", udf(F.col(column)))
-    return scored.select(
-        *df.columns,
-        F.col("_pred.label").alias(f"{name}_sentiment"),
-        F.col("_pred.grade").alias(f"{name}_sentiment_grade"),
-    )
-
-
 def label_agreement(df: DataFrame, first: str, second: str, by: list[str]) -> DataFrame:
     """How often two scorers give the same label, per group.
 

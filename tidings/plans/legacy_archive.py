@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidings.functions.paths import parse_slice_path
 from tidings.operators import legacy as L
 from tidings.operators.articles import silver_rows
-from tidings.schemas import KEYS, SILVER_COLUMNS
+from tidings.schemas import SILVER_COLUMNS
 from tidings.session import new_run_folder, new_run_id
 from tidings.sources import lake
 from tidings.sources.tables import read_table
@@ -16,8 +16,7 @@ from tidings.sources.tables import read_table
 def import_legacy_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows of every valid legacy envelope, keys taken from its path.
 
-    Rows are written in the silver layout (each good blob's slice replaced,
-    empty or not); bad blobs are written to a quarantine table with their
+    Rows are written in the silver layout; bad blobs are written to a quarantine table with their
     reason. Returns the silver rows read back.
     """
     root = new_run_folder(spark, "legacy-import")
@@ -26,7 +25,7 @@ def import_legacy_archive(spark: SparkSession, tables: str) -> DataFrame:
     lake.write_run_table(
         checked.where(F.col("reason").isNotNull()).select("blob_path", "reason"), root, lake.QUARANTINE, new_run_id()
     )
-    lake.replace_silver(silver_rows(good), root, rebuilt=good.select(*KEYS))
+    lake.replace_silver(silver_rows(good), root)
     return lake.read_silver(spark, root).select(*SILVER_COLUMNS)
 
 

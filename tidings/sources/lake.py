@@ -10,14 +10,16 @@ Layout under one root (one writer per root at a time):
 
 Slices are replaced with dynamic partition overwrite: a write replaces
 exactly the slices present in the written rows and leaves every other
-slice untouched. Every rebuilt slice also gets one *marker* row (null
-``page`` and ``pos``), so that a slice left with no articles still replaces
-its earlier rows; readers drop marker rows.
+slice untouched. A rebuilt slice that has no articles left has no rows to
+write, so its stored files are overwritten with an empty one. Files hold real
+rows only, and any Parquet or CSV reader gives the same rows as the readers here.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tidings.schemas import KEYS, REPLY_SCHEMA, SCORED_COLUMNS, SCORED_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
@@ -50,20 +52,17 @@ def layer_path(root: str, layer: str) -> str:
     return root.rstrip("/") + "/" + layer
 
 
-def _with_markers(rows: DataFrame, slices: DataFrame | None, columns: list[str]) -> DataFrame:
-    """Add one marker row for every slice in ``slices``.
+def _clear(layer: DataFrame, emptied: DataFrame, fmt: str, options: dict | None = None) -> None:
+    """Overwrite the files of the ``emptied`` slices that ``layer`` still holds rows of.
 
-    Every rebuilt slice then has at least one row, so the overwrite replaces
-    it even when it has no articles left; the rows themselves are not read
-    twice to find the empty slices.
+    Only slices that lost all their articles since the last run come here,
+    which are few; each takes one small write.
     """
-    if slices is None:
-        return rows.select(*columns)
-    types = dict(rows.dtypes)
-    markers = slices.select(*KEYS).distinct().select(
-        *KEYS, *[F.lit(None).cast(types[c]).alias(c) for c in columns if c not in KEYS]
-    )
-    return rows.select(*columns).unionByName(markers.select(*columns))
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    stale = layer.where(days_filter(emptied)).select(*KEYS, folder.alias("_folder")).join(emptied, KEYS, "left_semi")
+    nothing = layer.drop(*KEYS).limit(0)
+    for row in stale.select("_folder").distinct().toLocalIterator():
+        nothing.write.mode("overwrite").options(**(options or {})).format(fmt).save(unquote(row[0]))
 
 
 def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
@@ -112,30 +111,50 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*[f.name for f in REPLY_SCHEMA.fields])
 
 
-def replace_silver(rows: DataFrame, root: str, rebuilt: DataFrame | None = None) -> None:
-    """Write silver rows; every slice in ``rebuilt`` is replaced, empty or not."""
-    _replace(_with_markers(rows, rebuilt, SILVER_COLUMNS), layer_path(root, SILVER), "parquet")
+def _layer(spark: SparkSession, root: str, layer: str, schema: T.StructType, fmt: str, options: dict | None = None) -> DataFrame:
+    """A layer's files with the slice keys of their directories."""
+    data = [f for f in schema.fields if f.name not in KEYS]
+    typed = T.StructType(data + [f for f in schema.fields if f.name in KEYS])
+    return spark.read.schema(typed).options(**(options or {})).format(fmt).load(layer_path(root, layer))
+
+
+def replace_silver(rows: DataFrame, root: str, emptied: DataFrame | None = None) -> None:
+    """Replace the slices that ``rows`` hold, and clear those in ``emptied``."""
+    _replace(rows.select(*SILVER_COLUMNS), layer_path(root, SILVER), "parquet")
+    if emptied is not None:
+        _clear(_layer(rows.sparkSession, root, SILVER, SILVER_SCHEMA, "parquet"), emptied, "parquet")
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver article rows (markers of empty slices dropped)."""
-    data = [f for f in SILVER_SCHEMA.fields if f.name not in KEYS]
-    schema = T.StructType(data + [f for f in SILVER_SCHEMA.fields if f.name in KEYS])
-    df = spark.read.schema(schema).parquet(layer_path(root, SILVER))
-    return df.where(F.col("pos").isNotNull()).select(*SILVER_COLUMNS)
+    """Silver article rows."""
+    return _layer(spark, root, SILVER, SILVER_SCHEMA, "parquet").select(*SILVER_COLUMNS)
+
+
+def _texts(rows: DataFrame, change) -> DataFrame:
+    """``rows`` with ``change`` applied to every text column but the slice keys."""
+    return rows.select(*[change(F.col(c)).alias(c) if t == "string" and c not in KEYS else c for c, t in rows.dtypes])
+
+
+def _escape_null_marker(text: Column) -> Column:
+    """Text that reads as the null marker gets one more backslash."""
+    return F.regexp_replace(text, r"\A(\\+N)\z", r"\\$1")
+
+
+def _unescape_null_marker(text: Column) -> Column:
+    return F.regexp_replace(text, r"\A\\(\\+N)\z", "$1")
 
 
-def replace_scored_csv(rows: DataFrame, root: str, rebuilt: DataFrame | None = None) -> None:
-    """Write scored rows as CSV with a header, one directory per slice."""
-    _replace(_with_markers(rows, rebuilt, SCORED_COLUMNS), layer_path(root, SCORED), "csv", CSV_WRITE_OPTIONS)
+def replace_scored_csv(rows: DataFrame, root: str, emptied: DataFrame | None = None) -> None:
+    """Write scored rows as CSV with a header, one directory per slice; clear those in ``emptied``."""
+    _replace(_texts(rows.select(*SCORED_COLUMNS), _escape_null_marker), layer_path(root, SCORED), "csv", CSV_WRITE_OPTIONS)
+    if emptied is not None:
+        _clear(_layer(rows.sparkSession, root, SCORED, SCORED_SCHEMA, "csv", CSV_READ_OPTIONS), emptied, "csv", CSV_WRITE_OPTIONS)
 
 
 def read_scored_csv(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows read back from CSV with exact text, nulls and grades."""
-    data = [f for f in SCORED_SCHEMA.fields if f.name not in KEYS]
-    schema = T.StructType(data + [f for f in SCORED_SCHEMA.fields if f.name in KEYS])
-    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(layer_path(root, SCORED))
-    return df.where(F.col("pos").isNotNull()).select(*SCORED_COLUMNS)
+    rows = _layer(spark, root, SCORED, SCORED_SCHEMA, "csv", CSV_READ_OPTIONS)
+    return _texts(rows.select(*SCORED_COLUMNS), _unescape_null_marker)
 
 
 def select_slices(silver: DataFrame, topics: list[str] | None = None, start: str | None = None,
