@@ -84,6 +84,16 @@ def test_lines(docs, texts):
     assert {"one", "line"} <= set(lines)
 
 
+def kept_lines(spark, lines):
+    docs = checkpointed(spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string").coalesce(1))
+    return [r.text for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_lines_that_differ_in_their_last_character(spark):
+    made = ["alpha bravo delta eagle fancy glide honey ivory joker knife lemon mango", "q" + "".join(map(str, range(100, 140))), "去年港口的貨運量比前年增加了百分之五而且今年還會再增加一些。"]
+    assert kept_lines(spark, [x for line in made for x in (line, line[:-1] + "x", line[:-1])]) == [x for line in made for x in (line, "", "")]
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
