@@ -94,6 +94,23 @@ def test_lines_that_differ_in_their_last_character(spark):
     assert kept_lines(spark, [x for line in made for x in (line, line[:-1] + "x", line[:-1])]) == [x for line in made for x in (line, "", "")]
 
 
+def jaccard(a, b):
+    a, b = ({x[i : i + 12] for i in range(max(1, len(x) - 11))} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_lines_linked_by_a_line_between_them(spark):
+    """Made-up families in which each line resembles the next one only; whichever leads, one line is left."""
+    rng, chains = random.Random(3), []
+    for _ in range(60):
+        start, end = (words(rng, 12)[:28].ljust(28, "z") for _ in range(2))
+        body = words(rng, 60)[:200]
+        chains.append([start + body, body, body + end])
+        assert jaccard(*chains[-1][:2]) >= 0.8 <= jaccard(*chains[-1][1:]) and jaccard(*chains[-1][::2]) < 0.8
+    kept = kept_lines(spark, [line for chain in chains for line in chain])
+    assert sum(map(bool, kept)) <= 63  # about 1 link in 50 has no common band
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
