@@ -54,6 +54,24 @@ def test_passages(docs, texts):
     assert sorted(r.text or "" for r in got.collect()) == sorted(expected)
 
 
+def test_no_task_merges_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = words(rng, 60)[:230]
+    made = [f"{words(rng, 40)} {passage} {words(rng, 40)}" for _ in range(300)] + [words(rng, 90)] * 2
+    docs = checkpointed(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    expected = sorted(passage_dedup.without_repeated_passages(docs).collect())
+    merge = passage_dedup._merge
+
+    def small_merge(group):
+        assert sum(map(len, group["facts"])) // 32 <= 200
+        return merge(group)
+
+    monkeypatch.setattr(passage_dedup, "_merge", small_merge)
+    monkeypatch.setattr(passage_dedup, "PER_GROUP", 100)
+    assert sorted(passage_dedup.without_repeated_passages(docs).collect()) == expected
+    assert not any(passage in r.text for r in expected) and expected[-1].text == ""
+
+
 def test_simhash_groups(docs, texts):
     def plain(text):
         w = (text or "").encode().lower().split()

@@ -14,6 +14,10 @@ with the one before it is sent as a length. The runs for a range of hashes are
 merged by a loser tree that keeps these lengths and never compares a known
 common prefix again. The lengths of the merged order then say which strings
 around the anchors are equal.
+
+One task merges all suffixes with the same first ``CORE`` bytes. If these bytes
+occur more than ``PER_GROUP`` times, the strings around them are counted by
+their 64-bit hashes instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -101,6 +105,32 @@ def _occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.concat([x for x, _ in _surroundings(frame[i : i + 500])])[["key", ROW, "place"]]
 
 
+def _common_strings(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Hash and ``start`` of each string whose anchor has a core among the ``_common`` ones."""
+    for row, text, cores in zip(frame[ROW], frame["text"], frame["_common"]):
+        if len(cores):
+            data = _bytes(text)
+            place, least, most = anchors(data)
+            wanted = np.isin(_cores(data, place), np.asarray(cores))
+            around = zip(place[wanted].tolist(), least[wanted].tolist(), most[wanted].tolist())
+            starts = np.array([i for p, low, high in around for i in range(p - high, p - low + 1)], np.int64)
+            string = np.fromiter((xxhash.xxh64_intdigest(data[i : i + LENGTH], 2) for i in starts.tolist()), np.uint64, len(starts))
+            yield pd.DataFrame({"string": string.view(np.int64), ROW: row, "start": starts})
+
+
+def _count_strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for i in range(0, len(frame), 500):
+            if found := [x["string"].to_numpy() for x in _common_strings(frame[i : i + 500])]:
+                string, times = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"string": string, "times": times})
+
+
+def _list_strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield from _common_strings(frame)
+
+
 def common_lengths(sorted_strings: np.ndarray) -> np.ndarray:
     """How many leading bytes each row shares with the one before it."""
     differ = sorted_strings[1:] != sorted_strings[:-1]
@@ -242,14 +272,22 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
     """``_row`` and ``_spans`` (start << 32 | end, in bytes) of each numbered text with repeated strings. ``rows`` is a stored table."""
     cores = map_frames(rows.select(ROW, "text"), _list_cores, f"{ROW} long, core long")
     shared = checkpointed(cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"))
-    groups = max(1, math.ceil((shared.agg(F.sum("n")).first()[0] or 0) / PER_GROUP))
-    hits = cores.join(shared.select("core"), "core").groupBy(ROW).agg(F.collect_set("core").alias("_cores"))
+    common = F.col("n") > PER_GROUP
+    rare, has_common = shared.agg(F.sum(F.when(~common, F.col("n"))), F.max(common)).first()
+    groups = max(1, math.ceil((rare or 0) / PER_GROUP))
+    chosen = [F.collect_set(F.when(c, F.col("core"))).alias(name) for c, name in ((~common, "_cores"), (common, "_common"))]
+    hits = cores.join(shared, "core").groupBy(ROW).agg(*chosen)
     wanted = rows.join(hits, ROW)  # all columns, so that a caller's join of ``rows`` can use the same exchange
     runs = map_frames(wanted, _sorted_runs(groups), "group int, shared binary, rest binary, facts binary")
     answers = runs.groupBy("group").applyInPandas(_merge, "key long, fewest int, most int").distinct()
     found = map_frames(wanted, _occurrences, f"key long, {ROW} long, place long").join(answers, "key")
     start, end = F.col("place") - F.col("most"), F.col("place") - F.col("fewest") + LENGTH
-    return found.groupBy(ROW).agg(F.collect_set(F.shiftleft(start, 32) + end).alias("_spans"))
+    spans = found.select(ROW, start.alias("start"), end.alias("end"))
+    if has_common:
+        repeated = map_frames(wanted, _count_strings, "string long, times long").groupBy("string").agg(F.sum("times").alias("times")).where("times > 1")
+        places = map_frames(wanted, _list_strings, f"string long, {ROW} long, start long").join(repeated.select("string"), "string")
+        spans = spans.union(places.select(ROW, "start", F.col("start") + LENGTH))
+    return spans.groupBy(ROW).agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("_spans"))
 
 
 def _covered(size: int, spans: np.ndarray | None) -> np.ndarray:
