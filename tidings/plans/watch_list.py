@@ -129,12 +129,7 @@ def topic_sentiment_trend(spark: SparkSession, tables: str, weeks: int = 4) -> D
     calendar weeks (weeks with no article count as empty).
     """
     pairs = _candidates(spark, tables, carry=("title",)).select("watch_id", "article_id", "date", "title")
-    scored = score_linear(
-        pairs,
-        "title",
-        read_table(spark, tables, "sentiment_weights"),
-        key=["watch_id", "article_id"],
-    )
+    scored = score_linear(pairs, "title", read_table(spark, tables, "sentiment_weights"))
     weekly = scored.groupBy("watch_id", F.date_trunc("week", "date").cast("date").alias("week")).agg(
         F.count(F.lit(1)).alias("articles"),
         F.count("title_sentiment").alias("labelled"),
