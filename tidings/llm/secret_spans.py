@@ -37,7 +37,7 @@ KNOWN = re.compile(
     re.IGNORECASE,
 )
 #: Random letters and digits reach 1.6 characters a token, prose of any language more than 2.
-LEAST_RATIO = 1.8
+LEAST_RATIO = 1.75
 
 #: How the vocabulary splits text before merging pairs.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
