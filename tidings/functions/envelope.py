@@ -86,3 +86,19 @@ def json_text(value, path: str) -> Column:
     f = F.try_variant_get(_col(value), path, "variant")
     as_text = F.coalesce(F.try_variant_get(f, "$", "string"), F.to_json(f))
     return F.when(f.isNotNull() & ~F.is_variant_null(f), as_text)
+
+
+def json_type(value) -> Column:
+    """The JSON type of a VARIANT value: string, number, boolean, object, array or null.
+
+    Objects and arrays are told by casts, which don't walk their contents.
+    """
+    v = _col(value)
+    return (
+        F.when(F.is_variant_null(v), "null")
+        .when(is_object(v), "object")
+        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), "array")
+        .when(F.schema_of_variant(v) == "STRING", "string")
+        .when(F.schema_of_variant(v) == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )

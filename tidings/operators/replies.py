@@ -27,6 +27,15 @@ from tidings.schemas import KEYS, PAGE_KEYS
 
 GOOD = "good"
 
+#: Spark's VARIANT holds up to 128 MiB; a body from half of that on that doesn't parse may be whole.
+LARGE_BODY = 64 << 20
+
+
+def _refused(replies: DataFrame) -> Column:
+    """Stops the job, naming the reply, rather than take a large reply for a corrupt one and lose its articles."""
+    name = F.col("reply_id").cast("string") if "reply_id" in replies.columns else F.lit("without id")
+    return F.raise_error(F.concat(F.lit("too large to parse, or corrupt: reply "), name)).cast("boolean")
+
 
 def _reason() -> Column:
     """First failing check of a reply, in a fixed order; null when good."""
@@ -51,7 +60,7 @@ def reply_facts(replies: DataFrame, keep_body: bool = False) -> DataFrame:
     accept_repeated_keys(replies.sparkSession)
     # An array of one, exploded: later steps can't pull the parse into their own expressions and repeat it.
     v = replies.withColumn("_v", F.explode_outer(F.array(parse_single_object("body"))))
-    v = v.withColumn("parsed", F.col("_v").isNotNull())
+    v = v.withColumn("parsed", F.when(F.col("_v").isNotNull(), True).when(F.octet_length("body") > LARGE_BODY, _refused(v)).otherwise(False))
     obj = F.col("_v")
     v = v.select(
         "*",

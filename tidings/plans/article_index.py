@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidings.functions.times import parse_instant
 from tidings.operators import search as Q
 from tidings.operators.sentiment import score_linear
+from tidings.session import new_run_folder
+from tidings.sources.article_store import merge_articles, read_index
 from tidings.sources.tables import read_table
 
+FIRST_LOAD_ENDS = "2024-03-01T00:00:00Z"
 HEADLINE_TOPIC = ["harbour", "port"]
 HEADLINE_LANGUAGE = "en"
 
@@ -172,3 +176,12 @@ def repeated_urls(spark: SparkSession, tables: str) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def build_article_index(spark: SparkSession, tables: str, first_load_ends: str = FIRST_LOAD_ENDS) -> DataFrame:
+    """Store the articles crawled before ``first_load_ends`` by day, merge the later ones, and read the index back."""
+    root = new_run_folder(spark, "article-index")
+    articles, limit = _articles(spark, tables), parse_instant(F.lit(first_load_ends))
+    merge_articles(articles.where(F.col("crawled_at") < limit), root)
+    merge_articles(articles.where(F.col("crawled_at") >= limit), root)
+    return read_index(spark, root)

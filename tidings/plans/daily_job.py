@@ -23,6 +23,7 @@ from tidings.schemas import KEYS
 from tidings.session import new_run_id, shared_folder
 from tidings.sources import lake
 from tidings.sources.news_api import Transport, fetch_pages
+from tidings.sources.tables import with_place
 
 REJECTED_WATCHES = "rejected_watches"
 REJECTED_KEYS = "rejected_keys"
@@ -46,5 +47,5 @@ def run_daily_topic_job(
     lake.write_bronze(fetch_pages(requests, transport_factory, max_pages, concurrency), root, dedupe=False)
     wanted = requests.select(*KEYS)
     bronze = lake.read_bronze(spark, root)
-    replies = bronze.where(lake.days_filter(wanted)).join(wanted, KEYS, "left_semi")
+    replies = with_place(bronze.where(lake.days_filter(wanted))).join(wanted, KEYS, "left_semi")
     return run_daily(spark, replies, weights, root, run_id)

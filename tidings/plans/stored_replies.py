@@ -12,6 +12,7 @@ from tidings.functions.paths import slice_path
 from tidings.operators import replies as R
 from tidings.operators.articles import element_urls, silver_rows
 from tidings.operators.paging import walk_page_links as walk_links
+from tidings.operators.refetches import field_types, headline_changes
 from tidings.schemas import KEYS, SILVER_WITH_URL_COLUMNS
 from tidings.session import new_run_folder, new_run_id, shared_folder
 from tidings.sources import lake
@@ -120,7 +121,18 @@ def build_slice_paths(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def refetch_headline_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Articles that appeared, vanished or got another headline when a page was fetched again."""
+    return headline_changes(_facts(spark, tables))
+
+
+def bronze_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Every field and JSON type the API has sent, how often and since when, and whether it is expected."""
+    return field_types(read_replies(spark, tables))
+
+
 __all__ = [
+    "bronze_schema_drift",
     "build_slice_paths",
     "classify_replies",
     "current_reply_per_page",
@@ -131,6 +143,7 @@ __all__ = [
     "flatten_articles_with_url",
     "late_pages",
     "read_bronze_envelopes",
+    "refetch_headline_changes",
     "result_completeness",
     "walk_page_links",
 ]

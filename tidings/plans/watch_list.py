@@ -14,6 +14,7 @@ from tidings.operators import search as Q
 from tidings.operators import watch as W
 from tidings.operators.paging import resume_plan
 from tidings.operators.replies import reply_facts
+from tidings.operators.rising import rising_terms
 from tidings.operators.sentiment import score_linear
 from tidings.session import new_run_folder, new_run_id, shared_folder
 from tidings.sources import lake
@@ -150,3 +151,10 @@ def topic_sentiment_trend(spark: SparkSession, tables: str, weeks: int = 4) -> D
         F.when(F.col("labelled") > 0, F.col("positive") / F.col("labelled")).alias("share_positive"),
         (F.sum("positive").over(window) / F.sum("labelled").over(window)).alias("rolling_share"),
     )
+
+
+def suggest_watch_terms(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """Per language and week, the words that rose most in headlines and that no active watch entry covers."""
+    active = _watches(spark, tables).where("active")
+    known = W.watch_terms(active).join(active, "watch_id").select(F.coalesce("language", F.lit(W.DEFAULT_LANGUAGE)).alias("language"), "term").distinct()
+    return rising_terms(Q.with_publication_time(read_table(spark, tables, "news_articles")), known, k)

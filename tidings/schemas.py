@@ -79,3 +79,13 @@ ARTICLE_SCHEMA = T.StructType(
         T.StructField("crawled_at", T.TimestampType()),
     ]
 )
+
+# The fields of an API reply by level and JSON type; any of them may be null.
+EXPECTED_FIELDS = {
+    "envelope": {"string": ["status"], "number": ["totalResults"], "array": ["articles"]},
+    "article": {
+        "object": ["source"],
+        "string": ["author", "title", "description", "url", "urlToImage", "publishedAt", "content"],
+    },
+    "source": {"string": ["id", "name"]},
+}

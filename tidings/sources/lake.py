@@ -65,8 +65,8 @@ def _clear(layer: DataFrame, emptied: DataFrame, fmt: str, options: dict | None
         nothing.write.mode("overwrite").options(**(options or {})).format(fmt).save(unquote(row[0]))
 
 
-def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
-    """Replace the slices present in ``df`` under ``path``, leave all others.
+def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None, whole: bool = False) -> None:
+    """Replace the slices present in ``df`` under ``path``, leave all others unless the ``whole`` layer is replaced.
 
     The rows are first rebalanced on the slice keys: AQE sizes the files and
     splits skewed slices.
@@ -75,7 +75,7 @@ def _replace(df: DataFrame, path: str, fmt: str, options: dict | None = None) ->
     writer = (
         rows
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*KEYS)
     )
     if options:
@@ -118,9 +118,9 @@ def _layer(spark: SparkSession, root: str, layer: str, schema: T.StructType, fmt
     return spark.read.schema(typed).options(**(options or {})).format(fmt).load(layer_path(root, layer))
 
 
-def replace_silver(rows: DataFrame, root: str, emptied: DataFrame | None = None) -> None:
-    """Replace the slices that ``rows`` hold, and clear those in ``emptied``."""
-    _replace(rows.select(*SILVER_COLUMNS), layer_path(root, SILVER), "parquet")
+def replace_silver(rows: DataFrame, root: str, emptied: DataFrame | None = None, whole: bool = False) -> None:
+    """Replace the slices that ``rows`` hold, or the ``whole`` layer, and clear those in ``emptied``."""
+    _replace(rows.select(*SILVER_COLUMNS), layer_path(root, SILVER), "parquet", whole=whole)
     if emptied is not None:
         _clear(_layer(rows.sparkSession, root, SILVER, SILVER_SCHEMA, "parquet"), emptied, "parquet")
 
@@ -144,9 +144,9 @@ def _unescape_null_marker(text: Column) -> Column:
     return F.regexp_replace(text, r"\A\\(\\+N)\z", "$1")
 
 
-def replace_scored_csv(rows: DataFrame, root: str, emptied: DataFrame | None = None) -> None:
+def replace_scored_csv(rows: DataFrame, root: str, emptied: DataFrame | None = None, whole: bool = False) -> None:
     """Write scored rows as CSV with a header, one directory per slice; clear those in ``emptied``."""
-    _replace(_texts(rows.select(*SCORED_COLUMNS), _escape_null_marker), layer_path(root, SCORED), "csv", CSV_WRITE_OPTIONS)
+    _replace(_texts(rows.select(*SCORED_COLUMNS), _escape_null_marker), layer_path(root, SCORED), "csv", CSV_WRITE_OPTIONS, whole)
     if emptied is not None:
         _clear(_layer(rows.sparkSession, root, SCORED, SCORED_SCHEMA, "csv", CSV_READ_OPTIONS), emptied, "csv", CSV_WRITE_OPTIONS)
 
