@@ -221,3 +221,34 @@ def test_empty_table(spark):
     assert sequence_packing.pack_documents(none, sequence_packing.word_tokenizer()).count() == 0
     assert context_tree.score_texts(none, F.lit(True)).count() == 0
     assert hashlib.sha256(b"").hexdigest() == hashlib.sha256(passage_dedup._left(None, None)[0]).hexdigest()
+
+
+def test_similar_lines_against_all_pairs(spark):
+    """Made-up families of lines with a few changed characters, next to lines that share a template but aren't similar."""
+    rng = random.Random(9)
+    made = []
+    for _ in range(60):
+        line = words(rng, 30)
+        for _ in range(rng.randint(1, 6)):
+            made.append(line)
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice("xyz") + line[at + 1 :]
+    made += ["the port authority of the northern district has announced today that " + words(rng, 14) for _ in range(300)]
+    made = list(dict.fromkeys(made))
+    group = list(range(len(made)))
+    for a, b in combinations(range(len(made)), 2):
+        if jaccard(made[a], made[b]) >= 0.8:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    repeats = {i for i, g in enumerate(group) if g != i}
+    removed = {i for i, line in enumerate(kept_lines(spark, made)) if not line}
+    assert removed <= repeats and len(removed) >= 0.97 * len(repeats) and len(repeats) > 80
+
+
+def test_comparisons_grow_with_the_lines(spark):
+    """Lines that share a band but are unlike each other: ten times the lines give about ten times the pairs."""
+    def pairs(n):
+        members = spark.range(n).select("id", F.lit(100).alias("size"), F.lit(1).cast("long").alias("key"), F.xxhash64("id").alias("next"), F.xxhash64("id").alias("after"))
+        return line_dedup._neighbours(members, 0.8).count()
+
+    assert pairs(20_000) <= 11 * pairs(2_000) <= 11 * 8 * 2_000
