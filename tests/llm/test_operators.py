@@ -203,6 +203,14 @@ def test_toxicity(spark):
     assert toxicity.drop_toxic(docs.where("false"), labels).count() == 0
 
 
+def test_toxicity_of_few_short_texts(spark):
+    """Ten made-up texts of two words, none of which follows three others."""
+    docs = checkpointed(spark.createDataFrame([(i, f"w{i} v{i}" if i < 8 else "same pair") for i in range(10)], "doc_id long, text string"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    scores = [r.score for r in toxicity.with_score(docs, toxicity.learn(docs, labels)).collect()]
+    assert len(scores) == 10 and all(0 <= s <= 1 for s in scores)
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.Example.org/es/1", "http://example.org/en/12?x", "https://b.org/", "http://c.com/fr/", "http://c.com/de/x#y", "http://myorg/", "http://b.org", None, "nothing"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

@@ -137,7 +137,7 @@ def _smoothed(known: pd.DataFrame, stems: pd.DataFrame, often: pd.DataFrame) ->
     order = np.argsort(known["hash"].to_numpy(np.int64))
     hashes = known["hash"].to_numpy(np.int64)[order]
     ends = [np.searchsorted(hashes, often[x].to_numpy(np.int64)) for x in "vw"]
-    found = np.logical_and(*[(e < len(hashes)) & (hashes[np.minimum(e, len(hashes) - 1)] == often[x]) for e, x in zip(ends, "vw")]) if len(often) else np.zeros(0, bool)
+    found = np.logical_and(*[(e < len(hashes)) & (hashes[np.minimum(e, len(hashes) - 1)] == often[x]) for e, x in zip(ends, "vw")]) if len(hashes) else np.zeros(len(often), bool)
     v, w = (order[e[found]] for e in ends)
     c = often[["n0", "n1"]].to_numpy(float)[found].T
     both_common = common[v] & common[w]
