@@ -89,3 +89,17 @@ def label_agreement(df: DataFrame, first: str, second: str, by: list[str]) -> Da
     return out.withColumn(
         "agreement", F.when(F.col("compared") > 0, F.col("agreed") / F.col("compared"))
     )
+
+
+def label_reliability(df: DataFrame, predicted: str, grade: str, truth: str) -> DataFrame:
+    """How often a scorer is right at each level of confidence.
+
+    One row per predicted label and ``band``, the tenth that the grade falls
+    in (5 to 9; a grade of 1 counts as 9). Grades have four decimals, so bands
+    are cut in whole ten-thousandths.
+    """
+    band = F.least(F.floor(F.round(F.col(grade) * 10000) / 1000), F.lit(9)).cast("int")
+    right = F.count(F.when(F.col(predicted) == F.col(truth), 1))
+    return df.groupBy(predicted, band.alias("band")).agg(
+        F.count("*").alias("headlines"), right.alias("correct"), (right / F.count("*")).alias("share_correct"), F.avg(grade).alias("avg_grade")
+    )

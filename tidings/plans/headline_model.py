@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidings.functions.times import parse_instant
 from tidings.operators.headline_model import score_with_model, train, usable_labels
-from tidings.operators.sentiment import label_agreement, score_linear
+from tidings.operators.sentiment import label_agreement, label_reliability, score_linear
 from tidings.plans.layers import build_silver
 from tidings.schemas import SCORED_COLUMNS
 from tidings.session import new_run_folder
@@ -60,3 +60,10 @@ def compare_scorers(spark: SparkSession, tables: str) -> DataFrame:
     linear = score_linear(silver, "title", read_table(spark, tables, "sentiment_weights"), prefix="linear")
     both = score_with_model(linear, "title", _model_of_all_labels(spark, tables), prefix="model")
     return label_agreement(both, "linear_sentiment", "model_sentiment", ["feed", "date"])
+
+
+def check_title_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The linear scorer against labels given by people: how often it is right at each level of confidence."""
+    labelled = usable_labels(read_table(spark, tables, "labelled_headlines")).select("title", "label")
+    scored = score_linear(labelled, "title", read_table(spark, tables, "sentiment_weights"))
+    return label_reliability(scored, "title_sentiment", "title_sentiment_grade", "label")

@@ -16,6 +16,7 @@ from tidings.operators.paging import resume_plan
 from tidings.operators.replies import reply_facts
 from tidings.operators.rising import rising_terms
 from tidings.operators.sentiment import score_linear
+from tidings.operators.topic_history import coverage_waves, latest_dated, tone_shifts, topic_articles
 from tidings.session import new_run_folder, new_run_id, shared_folder
 from tidings.sources import lake
 from tidings.sources.tables import read_replies, read_table
@@ -158,3 +159,22 @@ def suggest_watch_terms(spark: SparkSession, tables: str, k: int = 20) -> DataFr
     active = _watches(spark, tables).where("active")
     known = W.watch_terms(active).join(active, "watch_id").select(F.coalesce("language", F.lit(W.DEFAULT_LANGUAGE)).alias("language"), "term").distinct()
     return rising_terms(Q.with_publication_time(read_table(spark, tables, "news_articles")), known, k)
+
+
+def _topic_articles(spark: SparkSession, tables: str, carry: list[str]) -> DataFrame:
+    """The articles of every usable entry's topic, whatever their day; stored, since the reports below read them more than once."""
+    usable = W.usable_for_search(_watches(spark, tables)).select("watch_id", F.col("req_language").alias("language"), "terms")
+    matches = topic_articles(usable, latest_dated(read_table(spark, tables, "news_articles"), carry))
+    shared_folder(spark)
+    return matches.select("watch_id", "date", *carry).checkpoint()
+
+
+def topic_coverage_waves(spark: SparkSession, tables: str) -> DataFrame:
+    """When each watched topic was in the news: runs of busy days with their peak, publishers and positive headlines."""
+    matches = _topic_articles(spark, tables, ["sourceName", "title"])
+    return coverage_waves(score_linear(matches, "title", read_table(spark, tables, "sentiment_weights")))
+
+
+def explain_tone_shift(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Why the tone on a watched topic changed: per week, the words that moved its mean headline score most."""
+    return tone_shifts(_topic_articles(spark, tables, ["title"]), read_table(spark, tables, "sentiment_weights"), k)
