@@ -15,6 +15,7 @@ one length, so the plan has at most one entry per length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -23,6 +24,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidings.llm.common import batch_function, checkpointed, per_process, table
@@ -39,49 +41,47 @@ def byte_characters() -> dict[int, int]:
     return {b: b if b in visible else 256 + others.index(b) for b in range(256)}
 
 
-class WordIds(dict):
-    """Token ids, as bytes, of text between white space, for a tokenizer that
-    drops white space and lower-cases: such text never shares a token with its neighbours."""
+class WordIds:
+    """Token ids, as bytes, of text between white space, for a byte-level tokenizer that
+    drops white space and lower-cases: such text never shares a token with its neighbours.
+
+    A word is cut into parts by the tokenizer's own pattern, and only parts not met before are merged into tokens."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
+        self.known: dict[bytes, bytes] = {}
         self.characters = byte_characters()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():  # letters never share a token with punctuation
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self.raw(word.decode())
-        self[word] = ids
-        return ids
+        self.parts = regex.compile(json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
 
     def raw(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def part(self, part: bytes) -> bytes:
+        ids = self.known.get(part)
+        if ids is None:
+            ids = self.known[part] = array("I", [t.id for t in self.merge(part.decode("latin-1").translate(self.characters))]).tobytes()
+        return ids
+
     def learn(self, words: set[bytes]) -> None:
-        """Encode many words at once."""
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        stems = {w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in words.difference(self)}
-        others = []
-        for w in stems.difference(self):
-            if w.isalpha():  # ASCII letters: nothing to prepare
-                self[w] = array("I", [t.id for t in self.merge(w.decode())]).tobytes()
-            elif (text := w.decode()).isalpha() and text == text.lower() and is_normalized("NFC", text):
-                self[w] = array("I", [t.id for t in self.merge(w.decode("latin-1").translate(self.characters))]).tobytes()
-            elif w:
-                others.append(w)
-        for w, e in zip(others, self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
-            self[w] = np.array(e.ids, "<u4").tobytes()
+        """Encode all of ``words`` that aren't known yet."""
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        for w in words.difference(self.known):
+            if w.isalpha():  # ASCII letters: one part
+                self.part(w)
+            elif "\u03a3" in (text := w.decode()) or not is_normalized("NFC", text):  # a capital sigma's lower case depends on its place
+                self.known[w] = self.raw(text)
+            else:
+                self.known[w] = b"".join([self.part(x.encode()) for x in self.parts(text.lower())])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # The name of a special token is matched before lower-casing.
         words = [None if "<|" in t else t.encode().lower().split() for t in texts]
         self.learn(set().union(*filter(None, words)))
-        return [self.raw(t) if w is None else b"".join(map(self.__getitem__, w)) for t, w in zip(texts, words)]
+        return [self.raw(t) if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, words)]
 
 
 def fill(room: int, counts: dict[int, int]) -> list[tuple[int, int]]:
