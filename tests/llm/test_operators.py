@@ -89,6 +89,39 @@ def test_simhash_groups(docs, texts):
     assert simhash_groups.drop_near_duplicates(docs).count() == len(set(group))
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2])
+def test_fingerprint_links_reach_all_close_pairs(spark, radius):
+    rng = random.Random(radius)
+    starts = [rng.getrandbits(64) for _ in range(20)]
+    made = sorted({x ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for x in starts for _ in range(12)})
+    near = {(a, b) for a, b in combinations(made, 2) if (a ^ b).bit_count() <= radius}
+    signed = {x - (x >> 63 << 64): x for x in made}
+    links = simhash_groups.link_fingerprints(spark.createDataFrame([(x,) for x in signed], "f long"), "f", radius).collect()
+    found = {tuple(sorted((signed[r.a], signed[r.b]))) for r in links}
+    assert found <= near
+
+    def groups(pairs):
+        of = {x: x for x in made}
+        for a, b in pairs:
+            low, high = sorted((of[a], of[b]))
+            of = {x: low if g == high else g for x, g in of.items()}
+        return of
+
+    assert groups(found) == groups(near)
+
+
+def test_stages_keep_columns_named_like_their_own(spark, texts):
+    names = ["_row", "_removed", "_spans", "_text", "_toxicity", "_1"]
+    rows = [(i, t, *[f"{c} {i}" for c in names]) for i, t in enumerate(texts)]
+    docs = checkpointed(spark.createDataFrame(rows, ["doc_id", "text", *names]))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int")
+    for stage in (line_dedup.without_repeated_lines, simhash_groups.drop_near_duplicates, passage_dedup.without_repeated_passages, lambda d: toxicity.drop_toxic(d, labels)):
+        result = stage(docs)
+        kept = result.collect()
+        assert result.columns == docs.columns and kept
+        assert all(r[c] == f"{c} {r.doc_id}" for r in kept for c in names)
+
+
 def test_masks_cover_every_pair():
     masks = simhash_groups.covering_masks(2)
     assert all(any(not m & (1 << a | 1 << b) for m in masks) for a, b in combinations(range(64), 2))

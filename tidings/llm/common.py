@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -28,6 +29,18 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def keeps_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a ``stage`` that takes and returns documents: columns other than ``doc_id``
+    and ``text`` get plain numbers as names inside it, so none can clash with its own."""
+
+    @wraps(stage)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        inside = [c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(docs.columns)]
+        return stage(docs.toDF(*inside), *args, **kwargs).toDF(*docs.columns)
+
+    return run
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` stored in the session's shared checkpoint folder, its lineage cut."""
     sc = df.sparkSession.sparkContext

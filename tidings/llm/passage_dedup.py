@@ -32,7 +32,7 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidings.llm.common import ROW, batch_function, checkpointed, map_frames, numbered, table
+from tidings.llm.common import ROW, batch_function, checkpointed, keeps_columns, map_frames, numbered, table
 
 LENGTH = 200
 SPREAD = 100
@@ -306,6 +306,7 @@ def _left(text: str | None, spans: np.ndarray | None) -> tuple[bytes, np.ndarray
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), gone
 
 
+@keeps_columns
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (a stored table) with texts that lack their repeated passages.
 

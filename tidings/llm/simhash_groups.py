@@ -12,10 +12,11 @@ orthogonal to all of them: in that table the two fingerprints have equal keys.
 Any pair within the radius therefore meets in a table, with certainty.
 
 Texts with equal fingerprints are merged first, so copies cost one row each.
-Buckets are not expanded into pairs: the fingerprints of a bucket also write
-down every point one bit away, and two of them are within two bits exactly if
-they write down a common point. At most 65 fingerprints can write down the
-same point, whatever the group's size.
+Buckets are not expanded into pairs. The fingerprints of a bucket can differ
+only at the positions that its table leaves out; each writes down itself and
+every point one such position away, and two of them are within two bits
+exactly if they write down a common point. So few fingerprints can write down
+the same point that a bucket of any size is spread over many small groups.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidings.llm.common import ROW, batch_function, checkpointed, connected_components, numbered, table
+from tidings.llm.common import ROW, batch_function, checkpointed, connected_components, keeps_columns, numbered, table
 
 SEED = 42
 
@@ -65,16 +66,16 @@ def link_fingerprints(prints: DataFrame, column: str, radius: int) -> DataFrame:
     if not 0 <= radius <= 2:
         raise ValueError("radius must be 0 to 2 bits")
     distinct = prints.select(F.col(column).alias("f")).distinct()
-    masks = F.array(*[F.struct(F.lit(i).alias("t"), F.lit(_signed(m)).alias("mask")) for i, m in enumerate(covering_masks(radius))])
-    keyed = distinct.select("f", F.explode(masks).alias("m")).select("f", "m.t", F.col("f").bitwiseAND(F.col("m.mask")).alias("key"))
+    masks = covering_masks(radius)
+    keys = F.array(*[F.struct(F.lit(t).alias("t"), F.col("f").bitwiseAND(F.lit(_signed(m))).alias("key")) for t, m in enumerate(masks)])
+    keyed = distinct.select("f", F.explode(keys).alias("k")).select("f", "k.t", "k.key")
     shared = keyed.groupBy("t", "key").agg(F.count("*").alias("n")).where("n > 1").select("t", "key")
-    met = keyed.join(shared, ["t", "key"]).select("f").distinct()
-    flips = F.array(*[F.lit(0).cast("bigint"), *([F.lit(_signed(1 << i)) for i in range(64)] if radius else [])])
-    points = met.select("f", F.explode(flips).alias("e")).select("f", F.col("f").bitwiseXOR(F.col("e")).alias("point"))
-    near = points.groupBy("point").agg(F.collect_set("f").alias("fs")).where(F.size("fs") > 1)
+    flips = F.array(*[F.array(*[F.lit(_signed(x)) for x in (0, *(1 << i for i in range(64) if not m >> i & 1))]) for m in masks])
+    points = keyed.join(shared, ["t", "key"]).select("t", "f", F.explode(F.get(flips, F.col("t"))).alias("e"))
+    near = points.groupBy("t", F.col("f").bitwiseXOR(F.col("e")).alias("point")).agg(F.collect_set("f").alias("fs")).where(F.size("fs") > 1)
     if radius == 1:  # members are one bit from the point, but may be two bits from each other
         near = near.where(F.array_contains("fs", F.col("point")))
-    return near.select(("point" if radius == 1 else F.array_min("fs").alias("a")), F.explode("fs").alias("b")).toDF("a", "b").where("a <> b")
+    return near.select(("point" if radius == 1 else F.array_min("fs").alias("a")), F.explode("fs").alias("b")).toDF("a", "b").where("a <> b").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 3, radius: int = 2) -> DataFrame:
@@ -106,6 +107,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_duplicates(table(spark, folder, "documents"))
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; ``docs`` must be a stored table."""
     rows = numbered(docs)

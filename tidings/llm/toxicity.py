@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidings.llm.common import ROW, batch_function, checkpointed, table
+from tidings.llm.common import ROW, batch_function, checkpointed, keeps_columns, table
 
 STEM = 4
 DISCOUNT = 0.75
@@ -212,6 +212,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+@keeps_columns
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more."""
     scored = with_score(docs, learn(docs, labels), "_toxicity")
