@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tidings.plans.daily_job import run_daily_topic_job
 from tidings.sources import lake
 from tidings.sources.news_api import RetryingTransport, fetch_pages, next_link
@@ -110,3 +112,21 @@ def test_retrying_transport_backs_off_on_rate_limits_and_server_errors():
     not_retried = Flaky([401, 200])
     assert RetryingTransport(not_retried, attempts=3, backoff=0).get("https://a.test/", 1.0)[0] == 401
     assert not_retried.calls == 1
+
+
+def test_timeouts_are_retried_then_raised():
+    class Slow:
+        def __init__(self, failures):
+            self.failures, self.calls = failures, 0
+
+        def get(self, url, timeout):
+            self.calls += 1
+            if self.calls <= self.failures:
+                raise TimeoutError(url)
+            return 200, {}, "{}"
+
+    assert RetryingTransport(Slow(2), attempts=3, backoff=0).get("https://a.test/", 1.0)[0] == 200
+    always = Slow(9)
+    with pytest.raises(TimeoutError):
+        RetryingTransport(always, attempts=3, backoff=0).get("https://a.test/", 1.0)
+    assert always.calls == 3

@@ -73,19 +73,25 @@ def _origin(url: str) -> tuple[str, str]:
 
 
 class RetryingTransport:
-    """Retries 429 and 5xx replies with bounded exponential backoff."""
+    """Retries timeouts, lost connections and 429 and 5xx replies with bounded exponential backoff.
+
+    An error that every attempt meets is raised."""
 
     def __init__(self, inner: Transport, attempts: int = 3, backoff: float = 1.0):
-        self.inner, self.attempts, self.backoff = inner, attempts, backoff
+        self.inner, self.attempts, self.backoff = inner, max(1, attempts), backoff
 
     def get(self, url: str, timeout: float):
         for attempt in range(self.attempts):
-            status, headers, body = self.inner.get(url, timeout)
-            if status != 429 and status < 500:
-                break
-            if attempt + 1 < self.attempts:
-                time.sleep(self.backoff * (2**attempt))
-        return status, headers, body
+            last = attempt + 1 >= self.attempts
+            try:
+                status, headers, body = self.inner.get(url, timeout)
+            except OSError:
+                if last:
+                    raise
+            else:
+                if last or (status != 429 and status < 500):
+                    return status, headers, body
+            time.sleep(self.backoff * (2**attempt))
 
 
 def fetch_request_pages(
