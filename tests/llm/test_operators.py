@@ -293,3 +293,16 @@ def test_comparisons_grow_with_the_lines(spark):
         return line_dedup._neighbours(members, 0.8).count()
 
     assert pairs(20_000) <= 11 * pairs(2_000) <= 11 * 8 * 2_000
+
+
+@pytest.mark.parametrize("crowd", [1000, 50])
+def test_similar_lines_far_apart_in_a_crowded_band(spark, monkeypatch, crowd):
+    """Made-up lines in one band, whose order says nothing: each meets its only similar line wherever that lies."""
+    monkeypatch.setattr(line_dedup, "CROWD", crowd, raising=False)
+    rng = random.Random(11)
+    made = [f"the port authority of the district has announced {words(rng, 20)}" for _ in range(150)]
+    made += [line[:-3] + "xyz" for line in made]
+    lines = spark.createDataFrame(list(enumerate(made)), "id long, line string")
+    lines = checkpointed(lines.withColumn("size", F.size(line_dedup.shingles(F.col("line")))))
+    members = lines.select("id", "size", F.lit(1).cast("long").alias("key"), F.xxhash64("id").alias("next"), F.xxhash64("id").alias("after"))
+    assert {tuple(r) for r in line_dedup._groups(members, lines, 0.8).collect()} == {(i + 150, i) for i in range(150)}

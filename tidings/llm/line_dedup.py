@@ -11,8 +11,13 @@ is spread by ranges, however many lines share a band, and the number of
 comparisons grows with the number of lines. In each of the six bands the order
 is another, so lines that one order parts meet in others. Most similar lines are
 next to each other; those further apart are compared only if no other links join
-them yet. A distributed union-find gives the components of the links, and each
-keeps its first line in table order.
+them yet.
+
+Where a band has more lines than that and they are still in several groups, lines
+of different groups are compared wherever they lie, unless a bound shows that they
+can't be similar. So the groups are exactly those of all similar lines that share
+a band. A distributed union-find gives the components of the links, and each keeps
+its first line in table order.
 
 Lines are told apart by 64-bit hashes. Only Spark's own functions are used.
 """
@@ -25,8 +30,10 @@ from tidings.llm.common import ROW, checkpointed, connected_components, keeps_co
 
 SHINGLE = 12
 BANDS, PER_BAND = 6, 3
-#: How many of the lines that follow in a band's order a line is compared with.
+#: How many of the lines that follow in a band's order a line is compared with at first.
 AHEAD = 8
+#: In bands of up to so many lines, all lines of different groups are compared by ``WORDS`` 64-bit words.
+CROWD, WORDS = 1000, 8
 #: Up to so many lines to look for, 8 bytes each, their hashes are broadcast.
 FEW_LINES = 1_000_000
 
@@ -68,9 +75,12 @@ def line_kinds(rows: DataFrame) -> DataFrame:
 
 
 def _neighbours(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of lines that share a band and lie near each other in its order, and at which least ``step``."""
+    """Pairs ``a`` < ``b`` of lines that share a band and lie near each other in its order, and at which least ``step``.
+
+    Bands without ``next`` stay together, others may be spread over several tasks.
+    """
     order = ["key", "next", "after", "id"]
-    chunks = members.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
+    chunks = members.repartitionByRange(*order[:3], F.when(F.col("next").isNotNull(), F.col("id"))).withColumn("chunk", F.spark_partition_id())
     along = Window.partitionBy("chunk").orderBy(*order)
     line = F.struct("key", "id", "size")
     seen = chunks.select(line.alias("l"), F.array(*[F.lead(line, i).over(along) for i in range(1, AHEAD + 1)]).alias("ahead"))
@@ -88,6 +98,49 @@ def _alike(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     return counted.where(F.col("both") >= least * (F.col("total") - F.col("both"))).select("a", "b")
 
 
+def _rarest(lines: DataFrame, least: float) -> DataFrame:
+    """``id`` and ``shingle``: the rarest shingles of each line, one of which it shares with any similar line.
+
+    A line with ``size`` shingles shares ``least * size`` or more with a similar one. So, in any
+    common order of the shingles, the two have one of their first ``size - least * size + 1`` in common.
+    """
+    held = checkpointed(lines.select("id", "size", F.explode(shingles(F.col("line"))).alias("shingle")))
+    counted = held.join(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    ranked = counted.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s"))
+    first = (F.col("size") - F.ceil(least * F.col("size") - 1e-6) + 1).cast("int")
+    return ranked.select("id", F.explode(F.slice("s", 1, first)).alias("s")).where("s.n > 1").select("id", "s.shingle")
+
+
+def _apart(members: DataFrame, groups: DataFrame, lines: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of lines of different groups that share a band with ``next``, among them all similar ones.
+
+    Each line's shingles are folded into a few bits by exclusive or. Lines differ in at least as many
+    shingles as bits, so most unlike lines are told apart without their texts. In bands of over
+    ``CROWD`` lines only those meet that share one of their rarest shingles.
+    """
+    parted = members.where("next is not null").select("id", "key").join(groups.toDF("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    mixed = parted.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    left = checkpointed(parted.join(mixed.select("key", "n"), "key"))
+    word, bit = F.col("shingle").bitwiseAND(WORDS - 1), F.expr("shiftleft(1L, shiftrightunsigned(shingle, 8) & 63)")
+    folded = (
+        lines.join(left.select("id").distinct(), "id").select("id", "size", F.explode(shingles(F.col("line"))).alias("shingle"))
+        .groupBy("id", "size").agg(*[F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(WORDS)])
+    )
+    crowds = left.where(F.col("n") > CROWD)
+    rare = crowds.join(_rarest(lines.join(crowds.select("id").distinct(), "id"), least), "id").select("id", "key", "part", "shingle")
+    met = checkpointed(left.where(F.col("n") <= CROWD).select("id", "key", "part", F.lit(0).alias("shingle")).union(rare).join(folded, "id"))
+    # Lines outside the largest group meet all others, so lines of one large group aren't paired.
+    place = ["key", "shingle"]
+    largest = met.groupBy(*place, "part").agg(F.count("*").alias("n")).groupBy(*place).agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    row = F.struct("id", "part", "size", *[f"w{i}" for i in range(WORDS)])
+    outside = met.join(largest, place).where("part != main").select(*place, "main", row.alias("a"))
+    once = (F.col("b.part") == F.col("main")) | (F.col("a.part") < F.col("b.part"))
+    differ = sum((F.bit_count(F.col(f"a.w{i}").bitwiseXOR(F.col(f"b.w{i}"))) for i in range(1, WORDS)), F.bit_count(F.col("a.w0").bitwiseXOR(F.col("b.w0"))))
+    close = differ <= (F.col("a.size") + F.col("b.size")) * ((1 - least) / (1 + least)) + 1e-6
+    pairs = outside.join(met.select(*place, row.alias("b")), place).where((F.col("a.part") != F.col("b.part")) & once & close)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def _groups(members: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     """The components of similar lines among the ``members`` of bands."""
     pairs = checkpointed(_neighbours(members, least))
@@ -98,7 +151,9 @@ def _groups(members: DataFrame, lines: DataFrame, least: float) -> DataFrame:
 
     labelled = pairs.where("step > 1").join(group("a"), "a", "left").join(group("b"), "b", "left")
     apart = labelled.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-    return connected_components(groups.toDF("a", "b").union(_alike(apart, lines, least)))
+    groups = connected_components(groups.toDF("a", "b").union(_alike(apart, lines, least)))
+    further = _alike(_apart(members, groups, lines, least), lines, least)
+    return groups if further.isEmpty() else connected_components(groups.toDF("a", "b").union(further))
 
 
 def repeated_lines(rows: DataFrame, least: float = 0.8) -> DataFrame:
@@ -110,8 +165,10 @@ def repeated_lines(rows: DataFrame, least: float = 0.8) -> DataFrame:
     kinds = checkpointed(line_kinds(rows))
     following = [F.struct(*[F.col(keys[(i + j) % BANDS]).alias(c) for j, c in enumerate(("key", "next", "after"))]) for i in range(BANDS)]
     bands = kinds.select("id", F.explode(F.array(*following)).alias("k")).select("id", "k.*")
-    shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = checkpointed(bands.join(shared, "key"))
+    shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # In a band of few lines each is compared with all others, so their order doesn't matter.
+    places = [F.when(F.col("n") > AHEAD + 1, F.col(c)).alias(c) for c in ("next", "after")]
+    members = checkpointed(bands.join(shared, "key").select("id", "key", *places))
     wanted = checkpointed(members.select("id").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= FEW_LINES else wanted
     texts = _lines(rows, "line").join(wanted, "id").groupBy("id").agg(F.first("line").alias("line"))
