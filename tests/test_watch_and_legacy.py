@@ -3,10 +3,13 @@
 import datetime as dt
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as B
+from tidings.operators import topic_history as H
 from tidings.plans import legacy_archive as G
 from tidings.plans import watch_list as W
 
@@ -261,3 +264,16 @@ def test_topic_sentiment_trend(spark, case):
         expected.add((watch_id, week, n, lab, pos, pos / lab if lab else None, pos4 / lab4 if lab4 else None))
     got = {tuple(r) for r in W.topic_sentiment_trend(spark, folder).collect()}
     assert got == expected
+
+
+def test_topic_history_does_not_pair_articles_with_topics(spark):
+    """More watch entries on the same made-up words leave the number of stored and summed rows as it was."""
+    words = [f"word{i}" for i in range(12)]
+    articles = spark.createDataFrame([(str(i), "en", dt.date(2024, 1, 1), w) for i, w in enumerate(words * 5)], "url string, language string, date date, title string")
+
+    def rows(topics):
+        watches = spark.createDataFrame([("en", list(t)) for t in topics], "language string, terms array<string>")
+        sets = H.topic_sets(watches)
+        return H.articles_by_set(sets, H.watched_articles(sets, articles)).count()
+
+    assert rows([[w] for w in words]) == rows(combinations(words, 3)) == 60

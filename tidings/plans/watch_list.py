@@ -16,7 +16,7 @@ from tidings.operators.paging import resume_plan
 from tidings.operators.replies import reply_facts
 from tidings.operators.rising import rising_terms
 from tidings.operators.sentiment import score_linear
-from tidings.operators.topic_history import coverage_waves, latest_dated, tone_shifts, topic_articles
+from tidings.operators.topic_history import TOPIC, articles_by_set, coverage_waves, latest_dated, tone_shifts, topic_name, topic_sets, watched_articles
 from tidings.session import new_run_folder, new_run_id, shared_folder
 from tidings.sources import lake
 from tidings.sources.tables import read_replies, read_table
@@ -161,20 +161,27 @@ def suggest_watch_terms(spark: SparkSession, tables: str, k: int = 20) -> DataFr
     return rising_terms(Q.with_publication_time(read_table(spark, tables, "news_articles")), known, k)
 
 
-def _topic_articles(spark: SparkSession, tables: str, carry: list[str]) -> DataFrame:
-    """The articles of every usable entry's topic, whatever their day; stored, since the reports below read them more than once."""
+def _watched_topics(spark: SparkSession, tables: str, carry: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The usable entries with their topic, the sets of terms behind the topics, and the articles with a watched term, whatever their day.
+
+    Sets and articles are stored, since the reports below read them more than once.
+    """
     usable = W.usable_for_search(_watches(spark, tables)).select("watch_id", F.col("req_language").alias("language"), "terms")
-    matches = topic_articles(usable, latest_dated(read_table(spark, tables, "news_articles"), carry))
     shared_folder(spark)
-    return matches.select("watch_id", "date", *carry).checkpoint()
+    sets = topic_sets(usable).checkpoint()
+    watched = watched_articles(sets, latest_dated(read_table(spark, tables, "news_articles"), carry)).checkpoint()
+    return usable.select("watch_id", "language", topic_name("terms").alias("topic")), sets, watched
 
 
 def topic_coverage_waves(spark: SparkSession, tables: str) -> DataFrame:
     """When each watched topic was in the news: runs of busy days with their peak, publishers and positive headlines."""
-    matches = _topic_articles(spark, tables, ["sourceName", "title"])
-    return coverage_waves(score_linear(matches, "title", read_table(spark, tables, "sentiment_weights")))
+    entries, sets, watched = _watched_topics(spark, tables, ["sourceName", "title"])
+    scored = score_linear(watched, "title", read_table(spark, tables, "sentiment_weights")).drop("title")
+    return entries.join(coverage_waves(sets, articles_by_set(sets, scored)), TOPIC).drop(*TOPIC)
 
 
 def explain_tone_shift(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Why the tone on a watched topic changed: per week, the words that moved its mean headline score most."""
-    return tone_shifts(_topic_articles(spark, tables, ["title"]), read_table(spark, tables, "sentiment_weights"), k)
+    entries, sets, watched = _watched_topics(spark, tables, ["title"])
+    shifts = tone_shifts(sets, articles_by_set(sets, watched), read_table(spark, tables, "sentiment_weights"), k)
+    return entries.join(shifts, TOPIC).drop(*TOPIC)
