@@ -277,3 +277,17 @@ def test_topic_history_does_not_pair_articles_with_topics(spark):
         return H.articles_by_set(sets, H.watched_articles(sets, articles)).count()
 
     assert rows([[w] for w in words]) == rows(combinations(words, 3)) == 60
+
+
+def test_topic_history_counts_each_article_once(spark):
+    """Made-up headlines that hold several terms of a topic, also of one with more terms than sets are kept for."""
+    words = ["port", "storm", "rail", "flood", "heat"]
+    topics = [list(c) for n in (1, 2, 3, 5) for c in combinations(words, n)]
+    titles = [(" ".join(c), day) for n in range(1, 6) for day, c in enumerate(combinations(words, n))]
+    watches = spark.createDataFrame([(i, "en", t[::-1]) for i, t in enumerate(topics)], "watch_id int, language string, terms array<string>")
+    articles = spark.createDataFrame([(str(i), "en", dt.date(2024, 1, 1 + day), t) for i, (t, day) in enumerate(titles)], "url string, language string, date date, title string")
+    sets = H.topic_sets(watches)
+    by_set = H.articles_by_set(sets, H.watched_articles(sets, articles))
+    days = H._of_topics(sets, by_set.groupBy("language", "set", "date").agg(F.count("*").alias("n")), ["date"], ["n"])
+    want = {(" ".join(sorted(t)), dt.date(2024, 1, 1 + d)): n for t in topics for d, n in Counter(d for x, d in titles if set(t) & set(x.split())).items()}
+    assert {(r.topic, r.date): r.n for r in days.collect()} == want
