@@ -64,6 +64,15 @@ def test_reruns_clear_empty_slices_and_keep_failed_ones(spark, scratch_dir):
         assert counts == {"storm": 9}
 
 
+def test_first_run_does_not_read_back_what_it_wrote_to_find_stale_slices(spark, scratch_dir, monkeypatch):
+    """Each layer is searched for emptied slices as it was before the run."""
+    held, search = [], lake._stale_folders
+    monkeypatch.setattr(lake, "_stale_folders", lambda layer, emptied: held.append(layer and layer.count()) or search(layer, emptied))
+    run_daily(spark, replies(spark, [(1, "harbour", 1, 200, EDGE), (2, "storm", 1, 200, EMPTY)]), weights(spark), scratch_dir)
+    run_daily(spark, replies(spark, [(3, "storm", 1, 200, EDGE)]), weights(spark), scratch_dir)
+    assert held == [None, None, 9, 9] and lake.read_scored_csv(spark, scratch_dir).count() == 18
+
+
 def test_late_page_and_refetch(spark, scratch_dir):
     one = '{"status":"ok","totalResults":2,"articles":[{"title":"first harbour"}]}'
     two = '{"status":"ok","totalResults":2,"articles":[{"title":"second storm"}]}'
