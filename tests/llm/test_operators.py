@@ -306,3 +306,37 @@ def test_similar_lines_far_apart_in_a_crowded_band(spark, monkeypatch, crowd):
     lines = checkpointed(lines.withColumn("size", F.size(line_dedup.shingles(F.col("line")))))
     members = lines.select("id", "size", F.lit(1).cast("long").alias("key"), F.xxhash64("id").alias("next"), F.xxhash64("id").alias("after"))
     assert {tuple(r) for r in line_dedup._groups(members, lines, 0.8).collect()} == {(i + 150, i) for i in range(150)}
+
+
+def test_copies_unlike_each_other_are_told_apart_without_their_texts(spark, monkeypatch):
+    """Made-up copies of one line in one band: lightly changed ones are similar, heavily changed ones only to their twins."""
+    monkeypatch.setattr(line_dedup, "CROWD", 50)
+    rng = random.Random(5)
+    line = words(rng, 80).split(" ")
+
+    def copy(changes):
+        at = set(rng.sample(range(80), changes))
+        return " ".join(words(rng, 1) if i in at else w for i, w in enumerate(line))
+
+    made = [copy(2) for _ in range(120)]
+    for _ in range(20):
+        heavy = copy(14)
+        made += [heavy, heavy[:-3] + "xyz"]
+    group = list(range(len(made)))
+    for a, b in combinations(range(len(made)), 2):
+        if jaccard(made[a], made[b]) >= 0.8:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    compared, alike = [], line_dedup._alike
+
+    def counted(pairs, lines, least):
+        pairs = checkpointed(pairs)
+        compared.append(pairs.count())
+        return alike(pairs, lines, least)
+
+    monkeypatch.setattr(line_dedup, "_alike", counted)
+    lines = spark.createDataFrame(list(enumerate(made)), "id long, line string")
+    lines = checkpointed(lines.withColumn("size", F.size(line_dedup.shingles(F.col("line")))))
+    members = lines.select("id", "size", F.lit(1).cast("long").alias("key"), F.xxhash64("id").alias("next"), F.xxhash64("id").alias("after"))
+    assert {tuple(r) for r in line_dedup._groups(members, lines, 0.8).collect()} == {(i, g) for i, g in enumerate(group) if g != i}
+    assert sum(compared) <= 20 * len(made)

@@ -32,8 +32,10 @@ SHINGLE = 12
 BANDS, PER_BAND = 6, 3
 #: How many of the lines that follow in a band's order a line is compared with at first.
 AHEAD = 8
-#: In bands of up to so many lines, all lines of different groups are compared by ``WORDS`` 64-bit words.
-CROWD, WORDS = 1000, 8
+#: In bands with up to so many lines outside their largest group, these are compared with all others.
+CROWD = 1000
+#: 64-bit words that a line's shingles are folded into.
+WORDS = 16
 #: Up to so many lines to look for, 8 bytes each, their hashes are broadcast.
 FEW_LINES = 1_000_000
 
@@ -90,6 +92,26 @@ def _neighbours(members: DataFrame, least: float) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.min("step").alias("step"))
 
 
+def _folded(lines: DataFrame) -> DataFrame:
+    """``id``, ``size`` and the shingles of each line folded by exclusive or into the bits of ``w0``, ``w1``, ..."""
+    word, bit = F.col("shingle").bitwiseAND(WORDS - 1), F.expr("shiftleft(1L, shiftrightunsigned(shingle, 8) & 63)")
+    folds = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(WORDS)]
+    return lines.select("id", "size", F.explode(shingles(F.col("line"))).alias("shingle")).groupBy("id", "size").agg(*folds)
+
+
+def _may_match(least: float) -> Column:
+    """Whether the folded lines ``a`` and ``b`` can be similar: they differ in at least as many shingles as bits."""
+    differ = sum((F.bit_count(F.col(f"a.w{i}").bitwiseXOR(F.col(f"b.w{i}"))) for i in range(1, WORDS)), F.bit_count(F.col("a.w0").bitwiseXOR(F.col("b.w0"))))
+    return differ <= (F.col("a.size") + F.col("b.size")) * ((1 - least) / (1 + least)) + 1e-6
+
+
+def _likely(pairs: DataFrame, folded: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` whose lines can be similar, found without their texts."""
+    a, b = folded.alias("a"), folded.alias("b")
+    met = pairs.alias("p").join(a, F.col("p.a") == F.col("a.id")).join(b, (F.col("p.b") == F.col("b.id")) & _may_match(least))
+    return met.select("p.*")
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose lines have a Jaccard similarity of ``least``."""
     met = pairs.join(lines.toDF("a", "x", "m"), "a").join(lines.toDF("b", "y", "n"), "b")
@@ -111,39 +133,36 @@ def _rarest(lines: DataFrame, least: float) -> DataFrame:
     return ranked.select("id", F.explode(F.slice("s", 1, first)).alias("s")).where("s.n > 1").select("id", "s.shingle")
 
 
-def _apart(members: DataFrame, groups: DataFrame, lines: DataFrame, least: float) -> DataFrame:
+def _apart(members: DataFrame, groups: DataFrame, lines: DataFrame, folded: DataFrame, least: float) -> DataFrame:
     """Pairs (``a``, ``b``) of lines of different groups that share a band with ``next``, among them all similar ones.
 
-    Each line's shingles are folded into a few bits by exclusive or. Lines differ in at least as many
-    shingles as bits, so most unlike lines are told apart without their texts. In bands of over
-    ``CROWD`` lines only those meet that share one of their rarest shingles.
+    Lines outside a band's largest group meet all others, so lines of one large group aren't paired.
+    The others are dealt into parts of about ``CROWD`` lines, each of which may go to another task.
+    Where more than ``CROWD`` lines are outside, only those meet that share one of their rarest shingles.
     """
     parted = members.where("next is not null").select("id", "key").join(groups.toDF("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
-    mixed = parted.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    left = checkpointed(parted.join(mixed.select("key", "n"), "key"))
-    word, bit = F.col("shingle").bitwiseAND(WORDS - 1), F.expr("shiftleft(1L, shiftrightunsigned(shingle, 8) & 63)")
-    folded = (
-        lines.join(left.select("id").distinct(), "id").select("id", "size", F.explode(shingles(F.col("line"))).alias("shingle"))
-        .groupBy("id", "size").agg(*[F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(WORDS)])
-    )
-    crowds = left.where(F.col("n") > CROWD)
-    rare = crowds.join(_rarest(lines.join(crowds.select("id").distinct(), "id"), least), "id").select("id", "key", "part", "shingle")
-    met = checkpointed(left.where(F.col("n") <= CROWD).select("id", "key", "part", F.lit(0).alias("shingle")).union(rare).join(folded, "id"))
-    # Lines outside the largest group meet all others, so lines of one large group aren't paired.
-    place = ["key", "shingle"]
-    largest = met.groupBy(*place, "part").agg(F.count("*").alias("n")).groupBy(*place).agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    sizes = parted.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
+    bands = sizes.agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("most")).select("key", "n", (F.col("n") - F.col("most.n")).alias("others"), F.col("most.part").alias("main"))
+    left = checkpointed(parted.join(bands.where("others > 0"), "key"))
+    few, crowds = left.where(F.col("others") <= CROWD), left.where(F.col("others") > CROWD)
+    parts = F.ceil(F.col("n") / CROWD)
+    dealt = few.select("id", "key", "part", "main", F.pmod(F.xxhash64("id"), parts).alias("place"))
+    outside = few.where("part != main").select("id", "key", "part", "main", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("place"))
+    rare = crowds.join(_rarest(lines.join(crowds.select("id").distinct(), "id"), least), "id").select("id", "key", "part", F.col("shingle").cast("long").alias("place"))
+    largest = rare.groupBy("key", "place", "part").agg(F.count("*").alias("n")).groupBy("key", "place").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    rare = checkpointed(rare.join(largest, ["key", "place"]).select(*dealt.columns))
     row = F.struct("id", "part", "size", *[f"w{i}" for i in range(WORDS)])
-    outside = met.join(largest, place).where("part != main").select(*place, "main", row.alias("a"))
+    a = outside.union(rare.where("part != main")).join(folded, "id").select("key", "place", "main", row.alias("a"))
+    b = dealt.union(rare).join(folded, "id").select("key", "place", row.alias("b"))
     once = (F.col("b.part") == F.col("main")) | (F.col("a.part") < F.col("b.part"))
-    differ = sum((F.bit_count(F.col(f"a.w{i}").bitwiseXOR(F.col(f"b.w{i}"))) for i in range(1, WORDS)), F.bit_count(F.col("a.w0").bitwiseXOR(F.col("b.w0"))))
-    close = differ <= (F.col("a.size") + F.col("b.size")) * ((1 - least) / (1 + least)) + 1e-6
-    pairs = outside.join(met.select(*place, row.alias("b")), place).where((F.col("a.part") != F.col("b.part")) & once & close)
+    pairs = a.join(b, ["key", "place"]).where((F.col("a.part") != F.col("b.part")) & once & _may_match(least))
     return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def _groups(members: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     """The components of similar lines among the ``members`` of bands."""
-    pairs = checkpointed(_neighbours(members, least))
+    folded = checkpointed(_folded(lines))
+    pairs = checkpointed(_likely(_neighbours(members, least), folded, least))
     groups = connected_components(_alike(pairs.where("step = 1").select("a", "b"), lines, least))
 
     def group(node: str) -> DataFrame:
@@ -152,7 +171,7 @@ def _groups(members: DataFrame, lines: DataFrame, least: float) -> DataFrame:
     labelled = pairs.where("step > 1").join(group("a"), "a", "left").join(group("b"), "b", "left")
     apart = labelled.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
     groups = connected_components(groups.toDF("a", "b").union(_alike(apart, lines, least)))
-    further = _alike(_apart(members, groups, lines, least), lines, least)
+    further = _alike(_apart(members, groups, lines, folded, least), lines, least)
     return groups if further.isEmpty() else connected_components(groups.toDF("a", "b").union(further))
 
 
