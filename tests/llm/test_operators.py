@@ -3,10 +3,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -192,6 +194,19 @@ def test_context_tree(docs, texts):
     assert rows[0].bits_per_byte < rows[30].bits_per_byte < 4  # the second holds words that the model never met
 
 
+def test_long_blocks_take_little_memory():
+    """Made-up texts of 6 MB: what is held beside them doesn't grow with the block."""
+    rng = random.Random(5)
+    block = pd.DataFrame({"block": 0, "doc_id": range(600), "trains": True, "text": [" ".join(rng.choices(["harbour", "quay", "tide", "pilot"], k=1700)) for _ in range(600)]})
+    tracemalloc.start()
+    listed = context_tree._listed(5)(block)
+    counted = pd.DataFrame({"kind": np.repeat(listed["kind"], listed["keys"].map(len)), "key": np.concatenate(listed["keys"].tolist()), "value": 1.0})
+    scored = context_tree._scored(5, 600, 1_020_600, 5)(block, counted)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scored) == 600 and peak < 60e6
+
+
 def test_byte_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     keys = np.sort(np.concatenate([97 << 16 | 98 << 8 | np.arange(256), 97 << 16 | 99 << 8 | np.arange(256)]))

@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,9 @@ from tidings.llm.toxicity import remainder
 from tidings.session import ship_by_value
 
 #: Text bytes in a block, about; longer documents make larger ones.
-BLOCK_BYTES = 24_000_000
-CHUNK_BYTES = 3_000_000
+BLOCK_BYTES = 16_000_000
+#: Text bytes worked on at once; each takes about 100 bytes of memory meanwhile.
+CHUNK_BYTES = 1_000_000
 #: Sequences or words that are stored in one row.
 PACKED = 20_000
 WORD, SEQUENCE, END = 0, 1, b"\n"
@@ -45,9 +47,8 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _hash(word: bytes) -> int:
-    x = xxhash.xxh64_intdigest(word)
-    return x - (1 << 64) if x >> 63 else x
+def _hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[list[bytes]]]]:
@@ -94,7 +95,7 @@ def _listed(depth: int):
                         words.update(t)
                 else:
                     words.update(dict.fromkeys((w for t in texts for w in t), 0))
-        keys = np.concatenate([np.fromiter(map(_hash, words), np.int64, len(words)), sequences[0]])
+        keys = np.concatenate([_hashes(words), sequences[0]])
         n = np.concatenate([np.fromiter(words.values(), np.int64, len(words)), sequences[1].astype(np.int64)])
         parts = [(kind, i, min(i + PACKED, end)) for kind, start, end in ((WORD, 0, len(words)), (SEQUENCE, len(words), len(keys))) for i in range(start, end, PACKED)]
         return pd.DataFrame({
@@ -195,7 +196,7 @@ class Values:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
-        self.shift = np.uint64(64 - max(4, len(keys).bit_length() + 1))
+        self.shift = np.uint64(64 - max(4, len(keys).bit_length() + 2))
         self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
         self.slots[self.slot(self.keys)] = np.arange(len(keys))
 
@@ -217,11 +218,10 @@ def _scored(depth: int, end_count: int, tokens: int, distinct: int):
         counts, scores = (Values(x["key"].to_numpy(), x["value"].to_numpy()) if len(x) else None for x in of)
         out = []
         for start, texts in _chunks(docs["text"].tolist()):
-            names = list({w for t in texts for w in t})
-            found = counts[np.fromiter(map(_hash, names), np.int64, len(names))] if names else []
-            known = dict(zip(names, found))
-            c = np.fromiter((known[w] for t in texts for w in [*t, None] if w is not None), float)
+            names = set().union(*texts)
+            known = dict(zip(names, counts[_hashes(names)].tolist() if names else []))
             sizes = np.array([len(t) for t in texts])
+            c = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), float, sizes.sum())
             ends = np.concatenate([[0], np.cumsum(sizes)])
             sums = [np.concatenate([[0.0], np.cumsum(x)]) for x in (np.log10((c + 0.1) / base), c > 0)]
             logs, knowns = (x[ends[1:]] - x[ends[:-1]] for x in sums)
