@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import tracemalloc
 import zlib
 from itertools import combinations
@@ -207,6 +208,19 @@ def test_long_blocks_take_little_memory():
     assert len(scored) == 600 and peak < 60e6
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def files():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    before = files()
+    stored = checkpointed(spark.range(1000).repartition(7, "id"))
+    for _ in range(50):  # they are removed in the background
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before and stored.count() == 1000
+
+
 def test_byte_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     keys = np.sort(np.concatenate([97 << 16 | 98 << 8 | np.arange(256), 97 << 16 | 99 << 8 | np.arange(256)]))
