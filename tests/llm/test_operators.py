@@ -315,6 +315,16 @@ def test_similar_lines_against_all_pairs(spark):
     assert removed <= repeats and len(removed) >= 0.97 * len(repeats) and len(repeats) > 80
 
 
+def test_min_hashes_are_those_of_all_shingles(spark):
+    lines = ["a", "short line", "twelve chars", "thirteen char", "Überfahrt über die Förde 🚢 um acht", "x" * 50, "the harbour master counts the boats", "é🚢"]
+    found = spark.createDataFrame(list(enumerate(lines)), "i int, line string").select("i", line_dedup.shingles(F.col("line")).alias("s")).collect()
+    shingles = {r.i: r.s for r in found}
+    count = line_dedup.BANDS * line_dedup.PER_BAND
+    points = [i * 2**32 // count - 2**31 + 12345 for i in range(count)]
+    assert line_dedup.min_hashes(lines).tolist() == [[min(x ^ p for x in shingles[i]) for p in points] for i in range(len(lines))]
+    assert line_dedup.min_hashes(lines[:2]).tolist() == line_dedup.min_hashes(lines).tolist()[:2]
+
+
 def test_comparisons_grow_with_the_lines(spark):
     """Lines that share a band but are unlike each other: ten times the lines give about ten times the pairs."""
     def pairs(n):

@@ -19,14 +19,18 @@ can't be similar. So the groups are exactly those of all similar lines that shar
 a band. A distributed union-find gives the components of the links, and each keeps
 its first line in table order.
 
-Lines are told apart by 64-bit hashes. Only Spark's own functions are used.
+Lines are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tidings.llm.common import ROW, checkpointed, connected_components, keeps_columns, numbered, table
+from tidings.llm.common import ROW, checkpointed, connected_components, keeps_columns, map_frames, numbered, table
 
 SHINGLE = 12
 BANDS, PER_BAND = 6, 3
@@ -34,6 +38,8 @@ BANDS, PER_BAND = 6, 3
 AHEAD = 8
 #: In bands with up to so many lines outside their largest group, these are compared with all others.
 CROWD = 1000
+#: Lines whose shingles are hashed together, few enough for a processor's cache.
+TOGETHER = 200
 #: 64-bit words that a line's shingles are folded into.
 WORDS = 16
 #: Up to so many lines to look for, 8 bytes each, their hashes are broadcast.
@@ -57,23 +63,59 @@ def _lines(rows: DataFrame, *more: str) -> DataFrame:
     return lines.select(ROW, "at", F.xxhash64("line").alias("id"), *more)
 
 
-def line_kinds(rows: DataFrame) -> DataFrame:
-    """Each different line once: its hash ``id``, how often (``n``) and where ``first`` it occurs, and its band keys ``k0`` to ``k5``.
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint32(bits) | x >> np.uint32(32 - bits)
+
+
+def _murmur(characters: list[np.ndarray]) -> np.ndarray:
+    """Spark's ``hash`` of many equally long strings in UTF-32, given their first characters, their second ones and so on."""
+    h = np.full(len(characters[0]), 42, np.uint32)
+    for k in characters:
+        h = _turned(h ^ k, 13) * np.uint32(5) + np.uint32(0xE6546B64)
+    h ^= np.uint32(4 * len(characters))
+    h = (h ^ h >> np.uint32(16)) * np.uint32(0x85EBCA6B)
+    h = (h ^ h >> np.uint32(13)) * np.uint32(0xC2B2AE35)
+    return h ^ h >> np.uint32(16)
+
+
+def min_hashes(lines: list[str]) -> np.ndarray:
+    """For each line (none empty) its min-hashes: the shingle hashes nearest to fixed points, by exclusive or."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    begins = np.cumsum(sizes) - sizes
+    coded = np.frombuffer("".join(lines).encode("utf-32-be"), np.uint32)
+    coded = _turned(coded * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593)
+    points = [np.int32(i * 2**32 // (BANDS * PER_BAND) - 2**31 + 12345) for i in range(BANDS * PER_BAND)]
+    out = np.empty((len(lines), len(points)), np.int32)
+    for n in np.unique(sizes[sizes < SHINGLE]):  # a short line is one shingle
+        which = np.flatnonzero(sizes == n)
+        out[which] = _murmur([coded[begins[which] + j] for j in range(n)]).view(np.int32)[:, None] ^ np.array(points)
+    long = np.flatnonzero(sizes >= SHINGLE)
+    if len(long):
+        starts = len(coded) - SHINGLE + 1
+        hashes = np.append(_murmur([coded[j : j + starts] for j in range(SHINGLE)]).view(np.int32), np.int32(0))
+        # Every other range is a line's; those between start in one line and end in the next.
+        ranges = np.stack([begins[long], begins[long] + sizes[long] - SHINGLE + 1], axis=1).ravel()
+        for i, point in enumerate(points):
+            out[long, i] = np.minimum.reduceat(hashes ^ point, ranges)[::2]
+    return out
+
+
+def _signed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        lines = frame["line"].tolist()
+        hashes = [min_hashes(lines[i : i + TOGETHER]) for i in range(0, len(lines), TOGETHER)]
+        if hashes:
+            signed = pd.DataFrame(np.concatenate(hashes), columns=[f"m{i}" for i in range(BANDS * PER_BAND)])
+            yield pd.concat([frame[[ROW, "id"]].reset_index(drop=True), signed], axis=1)
 
-    A min-hash is the shingle hash nearest to a fixed point, by exclusive or.
-    Shingles are rows here, which compiled code hashes and aggregates much
-    faster than arrays; they are merged before anything leaves a task.
-    """
-    width = 4 * SHINGLE
-    starts = F.sequence(F.lit(1), F.greatest(F.length("coded") - width + 1, F.lit(1)), F.lit(4))
-    coded = _lines(rows, "line").select(ROW, "id", F.encode("line", "UTF-32").alias("coded"))
-    hashed = coded.select(ROW, "id", "coded", F.explode(starts).alias("start")).select(
-        ROW, "id", (F.col("start") == 1).alias("begins"), F.hash(F.substring("coded", F.col("start"), F.lit(width))).alias("shingle")
-    )
-    count = BANDS * PER_BAND
-    nearest = [F.min(F.col("shingle").bitwiseXOR(F.lit(i * 2**32 // count - 2**31 + 12345))).alias(f"m{i}") for i in range(count)]
-    signed = hashed.groupBy("id").agg(F.count_if("begins").alias("n"), F.min(ROW).alias("first"), *nearest)
-    return signed.select("id", "n", "first", *[F.xxhash64(F.lit(i), *[f"m{i * PER_BAND + j}" for j in range(PER_BAND)]).alias(f"k{i}") for i in range(BANDS)])
+
+def line_kinds(rows: DataFrame) -> DataFrame:
+    """Each different line once: its hash ``id``, how often (``n``) and where ``first`` it occurs, and its band keys ``k0`` to ``k5``."""
+    schema = ", ".join([f"{ROW} long, id long", *[f"m{i} int" for i in range(BANDS * PER_BAND)]])
+    signed = map_frames(_lines(rows, "line").select(ROW, "id", "line"), _signed, schema)
+    keys = [F.xxhash64(F.lit(i), *[f"m{i * PER_BAND + j}" for j in range(PER_BAND)]).alias(f"k{i}") for i in range(BANDS)]
+    # Equal lines have equal keys.
+    return signed.select(ROW, "id", *keys).groupBy("id").agg(F.count("*").alias("n"), F.min(ROW).alias("first"), *[F.min(f"k{i}").alias(f"k{i}") for i in range(BANDS)])
 
 
 def _neighbours(members: DataFrame, least: float) -> DataFrame:
